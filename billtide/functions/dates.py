@@ -10,7 +10,7 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def strict_date(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Text to a date only when it is exactly ``yyyy-MM-dd`` and a real calendar day."""
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit(fmt)))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, fmt))
 
 
 def invoice_month(date: Column) -> Column:

@@ -105,3 +105,131 @@ def project_service_increases(spark: SparkSession, folder: str, invoice_date=DEF
 
 def monthly_project_increases(spark: SparkSession, folder: str, month=DEFAULT_MONTH) -> DataFrame:
     return reports.monthly_project_increases(read_star(spark, folder), month)
+
+
+# ---------------------------------------------------------------- export lines
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.sources import read_export_lines
+    return read_export_lines(spark, f"{folder.rstrip('/')}/export_line.parquet")
+
+
+def export_invoice_dates(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.operators import ingest
+    return ingest.invoice_dates(_lines(spark, folder))
+
+
+def skip_preamble(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.operators import ingest
+    return ingest.skip_preamble(_lines(spark, folder))
+
+
+def parse_export_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.operators import ingest
+    return ingest.parse_export_rows(_lines(spark, folder))
+
+
+def normalize_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.operators import ingest
+    return ingest.normalize_amounts(ingest.parse_export_rows(_lines(spark, folder)))
+
+
+def drop_unattributed(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.operators import ingest
+    from billtide.plans.exports import parsed_then
+    return parsed_then(_lines(spark, folder), ingest.drop_unattributed)
+
+
+def drop_summary_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.operators import ingest
+    from billtide.plans.exports import parsed_then
+    return parsed_then(_lines(spark, folder), ingest.drop_summary_rows)
+
+
+def drop_tax(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.operators import ingest
+    from billtide.plans.exports import parsed_then
+    return parsed_then(_lines(spark, folder), ingest.drop_tax)
+
+
+def extract_projects(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.operators import ingest
+    from billtide.plans.exports import cleaned
+    return ingest.extract_projects(cleaned(_lines(spark, folder)))
+
+
+def extract_services(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.operators import ingest
+    from billtide.plans.exports import cleaned
+    return ingest.extract_services(cleaned(_lines(spark, folder)))
+
+
+def extract_skus(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.operators import ingest
+    from billtide.plans.exports import cleaned
+    return ingest.extract_skus(cleaned(_lines(spark, folder)))
+
+
+def extract_costs(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.operators import ingest
+    from billtide.plans.exports import cleaned
+    return ingest.extract_costs(cleaned(_lines(spark, folder)))
+
+
+def stamp_invoice_date(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.plans.exports import stamped
+    return stamped(_lines(spark, folder))
+
+
+def cast_costs(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.operators import ingest
+    from billtide.plans.exports import stamped
+    return ingest.cast_costs(stamped(_lines(spark, folder)))
+
+
+def _plan(spark: SparkSession, folder: str, existing=None):
+    from billtide.plans.load import plan_load
+    return plan_load(_lines(spark, folder), existing if existing is not None else read_star(spark, folder))
+
+
+def merge_projects(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.plans.exports import merged_dimension
+    star = read_star(spark, folder)
+    return merged_dimension(star, _plan(spark, folder, star), "project")
+
+
+def merge_services(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.plans.exports import merged_dimension
+    star = read_star(spark, folder)
+    return merged_dimension(star, _plan(spark, folder, star), "service")
+
+
+def merge_skus(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.plans.exports import merged_dimension
+    star = read_star(spark, folder)
+    return merged_dimension(star, _plan(spark, folder, star), "sku")
+
+
+def merge_costs(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.plans.exports import appended_facts
+    return appended_facts(_plan(spark, folder))
+
+
+def assign_cost_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return _plan(spark, folder).cost.select("source_file", "line_no", "cost_id")
+
+
+def check_required(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.plans.exports import rejects_with_prefix
+    return rejects_with_prefix(_plan(spark, folder), "missing_")
+
+
+def check_references(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.plans.exports import rejects_with_prefix
+    return rejects_with_prefix(_plan(spark, folder), "unknown_")
+
+
+def export_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.plans.load import export_file_summary as summary
+    from billtide.schema import Warehouse
+    return summary(_plan(spark, folder, Warehouse.empty(spark)))

@@ -1,2 +1,75 @@
-def read_export_lines(*a, **k): pass
-def scan_exports(*a, **k): pass
+"""Read billing export files as numbered lines.
+
+An export folder holds one CSV file per billing account and invoice month. The
+text source gives lines without their position, so lines are numbered here:
+within one input split Spark's row ids are consecutive, so a line's number is
+the lines in earlier splits of its file plus its place in its own split. Only a
+small per-split table is aggregated and joined back; the lines themselves are
+never shuffled, and a large file read in many splits is numbered in parallel.
+"""
+
+from __future__ import annotations
+
+from typing import Sequence, Union
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from billtide.operators.joins import broadcast_if_small
+from billtide.schema import LINES_SCHEMA
+from billtide.session import materialize
+
+TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
+
+
+def decoded_file_name(encoded: "F.Column") -> "F.Column":
+    """File names come URL-encoded from the file metadata; '+' is literal, so keep it."""
+    return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Number lines per file from a text scan that carries file metadata.
+
+    ``raw`` has ``value``, ``file_path``, ``file_name`` and ``block_start``, straight
+    from a file scan (one input split per ``(file_path, block_start)``).
+    """
+    with_ids = raw.withColumn("row_id", F.monotonically_increasing_id())
+    splits = with_ids.groupBy("file_path", "file_name", "block_start").agg(
+        F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("rows"))
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = materialize(
+        splits.withColumn("offset", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+        .select("file_path", "block_start", "first_row", "offset"))
+    numbered = with_ids.join(broadcast_if_small(offsets), ["file_path", "block_start"])
+    return numbered.select(
+        decoded_file_name(F.col("file_name")).alias("source_file"),
+        (F.col("offset") + F.col("row_id") - F.col("first_row") + 1).cast("bigint").alias("line_no"),
+        F.col("value"),
+    )
+
+
+def text_with_metadata(spark: SparkSession, paths: Union[str, Sequence[str]]) -> DataFrame:
+    """Every line of the given files or folders with its file's metadata."""
+    if isinstance(paths, str):
+        paths = [paths]
+    return (spark.read.schema(TEXT_SCHEMA).format("text").load(list(paths))
+            .select("value",
+                    F.col("_metadata.file_path").alias("file_path"),
+                    F.col("_metadata.file_name").alias("file_name"),
+                    F.col("_metadata.file_block_start").alias("block_start")))
+
+
+def scan_exports(spark: SparkSession, path: Union[str, Sequence[str]]) -> DataFrame:
+    """Every line of every file in an export folder: ``(source_file, line_no, value)``.
+
+    All files are read whatever their extension. ``line_no`` is 1-based per file,
+    and both LF and CRLF end a line. An empty file gives no rows.
+    """
+    return number_lines(text_with_metadata(spark, path))
+
+
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Export lines already stored as a ``(source_file, line_no, value)`` Parquet table."""
+    return spark.read.schema(LINES_SCHEMA).parquet(path)
