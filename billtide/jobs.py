@@ -233,3 +233,103 @@ def export_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     from billtide.plans.load import export_file_summary as summary
     from billtide.schema import Warehouse
     return summary(_plan(spark, folder, Warehouse.empty(spark)))
+
+
+# ---------------------------------------------------------------- analyses and checks
+
+def _analytics():
+    from billtide.plans import analytics
+    return analytics
+
+
+def _quality():
+    from billtide.plans import quality
+    return quality
+
+
+def hierarchy_cost_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().hierarchy_cost_rollup(read_star(spark, folder))
+
+
+def monthly_net_gross(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().monthly_net_gross(read_star(spark, folder))
+
+
+def monthly_credit_savings(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().monthly_credit_savings(read_star(spark, folder))
+
+
+def service_cost_share(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().service_cost_share(read_star(spark, folder))
+
+
+def top_projects_per_month(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
+    return _analytics().top_projects_per_month(read_star(spark, folder), top)
+
+
+def new_projects_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().new_projects_by_month(read_star(spark, folder))
+
+
+def late_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().late_charges(read_star(spark, folder))
+
+
+def usage_by_sku_unit(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().usage_by_sku_unit(read_star(spark, folder))
+
+
+def cost_by_project_id(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().cost_by_project_id(read_star(spark, folder))
+
+
+def cumulative_monthly_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().cumulative_monthly_cost(read_star(spark, folder))
+
+
+def cost_rollup_service_project(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().cost_rollup_service_project(read_star(spark, folder))
+
+
+def approx_distinct_skus_by_project(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().approx_distinct_skus_by_project(read_star(spark, folder))
+
+
+def approx_monthly_active_projects(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().approx_monthly_active_projects(read_star(spark, folder))
+
+
+def approx_cost_quantiles_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().approx_cost_quantiles_by_service(read_star(spark, folder))
+
+
+def monthly_cost_forecast(spark: SparkSession, folder: str, forecast_month=DEFAULT_FORECAST_MONTH) -> DataFrame:
+    return _analytics().monthly_cost_forecast(read_star(spark, folder), forecast_month)
+
+
+def cost_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().cost_anomaly_detection(read_star(spark, folder))
+
+
+def monthly_cost_by_project_service(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().monthly_cost_by_project_service(read_star(spark, folder))
+
+
+def credit_rate_by_project(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().credit_rate_by_project(read_star(spark, folder))
+
+
+def warehouse_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality().warehouse_integrity_check(read_star(spark, folder))
+
+
+def unused_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality().unused_dimension_rows(read_star(spark, folder))
+
+
+def invalid_usage_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality().invalid_usage_periods(read_star(spark, folder))
+
+
+def repeated_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality().repeated_charges(read_star(spark, folder))
