@@ -333,3 +333,25 @@ def invalid_usage_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_charges(spark: SparkSession, folder: str) -> DataFrame:
     return _quality().repeated_charges(read_star(spark, folder))
+
+
+# ---------------------------------------------------------------- audits and the report run
+
+def invoice_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.plans.audit import invoice_total_check as check
+    return check(_lines(spark, folder))
+
+
+def ignored_project_renames(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.plans.audit import ignored_project_renames as renames
+    return renames(_lines(spark, folder), read_star(spark, folder).project)
+
+
+def run_reports(spark: SparkSession, folder: str, output_dir: str | None = None,
+                invoice_date=DEFAULT_INVOICE_DATE, project_id: str = DEFAULT_PROJECT_ID) -> DataFrame:
+    """All seventeen reports written under ``output_dir`` (default: a new folder in the
+    session's checkpoint folder); returns one summary row per report."""
+    from billtide.plans.run_reports import run_reports as run
+    from billtide.session import scratch_path
+    out = output_dir or scratch_path(spark, "reports")
+    return run(spark, read_star(spark, folder), out, invoice_date, project_id)

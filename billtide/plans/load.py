@@ -145,9 +145,9 @@ def _only(df: DataFrame, files: DataFrame) -> DataFrame:
     return df.join(F.broadcast(files.select("source_file")), "source_file", "left_semi")
 
 
-def load_exports(spark: SparkSession, export_dir: str, root: str, mode: str = "rebuild",
+def load_exports(spark: SparkSession, export_dir, root: str, mode: str = "rebuild",
                  files_per_commit: Optional[int] = None, max_commits: Optional[int] = None) -> DataFrame:
-    """Load every export file in ``export_dir`` into the warehouse at ``root``.
+    """Load every export file in ``export_dir`` (a folder, or a list of files) into ``root``.
 
     ``mode``:
 
