@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from typing import Optional
 
@@ -38,6 +39,9 @@ def checkpoint_dir(spark: SparkSession, fallback: Optional[str] = None) -> str:
     if current:
         return current
     path = configured or fallback
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may keep its checkpoints in a local folder.
+        path = tempfile.mkdtemp(prefix="billtide-checkpoints-")
     if not path:
         raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
     spark.sparkContext.setCheckpointDir(path)
