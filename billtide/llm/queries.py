@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billtide.llm import quality
+from billtide.llm import quality, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +21,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         *[f"quality.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         (F.col("quality.failed").bitwiseAND(base) != 0).alias("base_failed"), "kept",
         F.col("quality.failed").alias("failed_rules"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near copies it belongs to."""
+    groups = simhash.simhash_groups(_table(spark, folder, "documents"), shingle=3, max_bits=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
