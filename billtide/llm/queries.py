@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billtide.llm import quality, simhash
+from billtide.llm import bpe, quality, simhash, token_counts, token_files
+from billtide.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +30,34 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies it belongs to."""
     groups = simhash.simhash_groups(_table(spark, folder, "documents"), shingle=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Size and token count of every document, and whether it is longer than a context of 1,024 tokens."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, _tokenizer(tokenizers, "byte_bpe_50k.json"))
+    return counted.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+                          "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    ranks = _tokenizer(tokenizers, "byte_bpe_50k.tiktoken")
+    encoded = bpe.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    return bpe.decode_ids(encoded, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's place, length and checksum in the corpus written as token files and read back."""
+    files = scratch_path(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), files, _tokenizer(tokenizers, "byte_bpe_50k.json"))
+    return token_files.read_token_files(spark, files).select("doc_id", "start", "n_tokens",
+                                                             F.crc32("token_ids").alias("ids_crc32"))
+
+
+def _tokenizer(folder: str | None, name: str) -> str:
+    """The path of a vocabulary file, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
