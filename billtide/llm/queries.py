@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billtide.llm import bpe, quality, simhash, token_counts, token_files
+from billtide.llm import bpe, mixing, quality, simhash, token_counts, token_files
 from billtide.session import scratch_path
 
 
@@ -61,3 +61,11 @@ def stored_token_ids(spark: SparkSession, folder: str, tokenizers: str | None =
 def _tokenizer(folder: str | None, name: str) -> str:
     """The path of a vocabulary file, by default in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 5, 2, 1 and none is used over twice."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    planned = mixing.plan_mix(docs, weights=(5, 2, 1), share=1.5, max_epochs=2)
+    return planned.select("doc_id", "mix.size", "mix.source_size", "mix.target",
+                          (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
