@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billtide.llm import bpe, mixing, quality, simhash, token_counts, token_files
+from billtide.llm import bpe, mixing, passages, quality, simhash, token_counts, token_files
 from billtide.session import scratch_path
 
 
@@ -69,3 +69,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     planned = mixing.plan_mix(docs, weights=(5, 2, 1), share=1.5, max_epochs=2)
     return planned.select("doc_id", "mix.size", "mix.source_size", "mix.target",
                           (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has passages of 50 words or more that another document has too, and the first to have them."""
+    return passages.repeated_passages(_table(spark, folder, "documents"), min_words=50)
