@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billtide.llm import bpe, mixing, passages, quality, simhash, token_counts, token_files
+from billtide.llm import bpe, languages, mixing, passages, quality, simhash, token_counts, token_files
 from billtide.session import scratch_path
 
 
@@ -74,3 +74,12 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document has passages of 50 words or more that another document has too, and the first to have them."""
     return passages.repeated_passages(_table(spark, folder, "documents"), min_words=50)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
+    model = languages.fit_languages(docs.where(fold != 0))
+    labelled = languages.label_languages(docs.select("doc_id", (fold == 0).alias("held_out"), "text"), model)
+    return labelled.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
