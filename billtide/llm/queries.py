@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billtide.llm import bpe, languages, mixing, passages, quality, simhash, token_counts, token_files
+from billtide.llm import bpe, language_model, languages, mixing, passages, quality, simhash, token_counts, token_files
 from billtide.session import scratch_path
 
 
@@ -83,3 +83,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = languages.fit_languages(docs.where(fold != 0))
     labelled = languages.label_languages(docs.select("doc_id", (fold == 0).alias("held_out"), "text"), model)
     return labelled.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document by a model of four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
+    scores = language_model.score_texts(docs, train=fold != 1, tune=fold == 2)
+    return scores.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
