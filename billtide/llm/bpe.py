@@ -14,6 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
@@ -161,7 +162,7 @@ class BytePairs:
 def _coder(rank_file: bytes, pattern: str) -> tuple[PieceEncoder, pa.Array]:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
     pairs = BytePairs(ranks)
-    return PieceEncoder(pattern, pairs.encode_pieces), pa.array(pairs.tokens, pa.binary())
+    return PieceEncoder(regex.compile(pattern).findall, pairs.encode_pieces), pa.array(pairs.tokens, pa.binary())
 
 
 def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = BYTE_LEVEL_PATTERN) -> DataFrame:

@@ -9,7 +9,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
@@ -52,20 +51,23 @@ def with_arrow_column(frame: DataFrame, name: str, kind: DataType,
 
 
 class PieceEncoder:
-    """Encodes texts by a function from new pieces to their ids, packed as little-endian int32.
+    """Encodes texts by a function that cuts them and one from new pieces to their packed int32 ids.
 
-    A worker keeps up to ``REMEMBERED_PIECES`` pieces and then only those in use, so its memory is bounded.
+    A worker keeps up to ``remembered`` pieces and then only those in use, so its memory is bounded.
     """
 
-    def __init__(self, pattern: str, encode: Callable[[list[str]], list[bytes]]):
-        self._find = regex.compile(pattern).findall
+    def __init__(self, find: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]],
+                 remembered: int = REMEMBERED_PIECES):
+        self._limit = remembered
+        self._find = find
         self._encode = encode
         self._known: dict[str, bytes] = {}
 
-    def _packed(self, texts: list[list[str]]) -> list[bytes]:
+    def pack(self, texts: list[list[str]]) -> list[bytes]:
+        """The packed ids of texts given as pieces."""
         together = set(chain.from_iterable(texts))
         new = together.difference(self._known)
-        if len(self._known) + len(new) > REMEMBERED_PIECES:
+        if len(self._known) + len(new) > self._limit:
             self._known = {piece: self._known[piece] for piece in together.difference(new)}
         if new:
             ordered = list(new)
@@ -80,14 +82,14 @@ class PieceEncoder:
         for text in texts:
             length += len(text)
             if length > CHARACTERS_AT_ONCE:
-                packed += self._packed(waiting)
+                packed += self.pack(waiting)
                 waiting, length = [], len(text)
             if length > CHARACTERS_AT_ONCE:
-                packed.append(b"".join(self._packed([self._find(part)])[0] for part in sections(text)))
+                packed.append(b"".join(self.pack([self._find(part)])[0] for part in sections(text)))
                 length = 0
             else:
                 waiting.append(self._find(text))
-        packed += self._packed(waiting)
+        packed += self.pack(waiting)
         offsets = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
         return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
                                         pa.array(np.frombuffer(b"".join(packed), np.int32)))

@@ -10,9 +10,11 @@ that Spark can write to takes, and which appear only when a write has succeeded.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,11 +64,14 @@ class LibraryEncoder:
         self._by_piece = (type(cut).__name__ == "ByteLevel" and not cut.add_prefix_space
                           and self._tokenizer.normalizer is None)
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._pieces = PieceEncoder(BYTE_LEVEL_PATTERN, self._library)
+        self._pieces = PieceEncoder(regex.compile(BYTE_LEVEL_PATTERN).findall, self._library, remembered=700_000)
 
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(text.ids, np.int32).tobytes() for text in found]
+        ids = [text.ids for text in found]
+        packed = np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
+        ends = np.cumsum([0, *map(len, ids)]) * 4
+        return [packed[a:b] for a, b in pairwise(ends.tolist())]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         whole = [k for k, text in enumerate(texts)
