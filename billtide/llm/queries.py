@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billtide.llm import bpe, language_model, languages, mixing, passages, quality, simhash, token_counts, token_files
+from billtide.llm import bpe, embeddings, language_model, languages, mixing, passages, quality, simhash, token_counts, token_files
 from billtide.session import scratch_path
 
 
@@ -91,3 +91,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
     scores = language_model.score_texts(docs, train=fold != 1, tune=fold == 2)
     return scores.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links to near copies of its label, its group, and whether it is the one to keep."""
+    found = embeddings.embedding_groups(_table(spark, folder, "embeddings"), threshold=0.98)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
