@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billtide.plans import reports
+from billtide.plans import allocation, reports
 from billtide.sources import read_star
 
 # Defaults for the report parameters that the exports' users pick per run.
@@ -335,6 +335,25 @@ def repeated_charges(spark: SparkSession, folder: str) -> DataFrame:
     return _quality().repeated_charges(read_star(spark, folder))
 
 
+# ---------------------------------------------------------------- cost placed where it belongs
+
+def monthly_accrued_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return allocation.monthly_accrued_cost(read_star(spark, folder).cost)
+
+
+def monthly_cost_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    return allocation.monthly_cost_bridge(star.cost, star.project)
+
+
+def project_chargeback(spark: SparkSession, folder: str) -> DataFrame:
+    return allocation.project_chargeback(_lines(spark, folder))
+
+
+def export_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return allocation.export_coverage(_lines(spark, folder))
+
+
 # ---------------------------------------------------------------- audits and the report run
 
 def invoice_total_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,12 +79,10 @@ def parse_lines(body: DataFrame, keep_line: bool = False) -> DataFrame:
     ``line_text`` for filters that look at the whole line.
     """
     text = strip_cr(F.col("value"))
+    # Filters are not pushed below inline, which would copy the parse into each of them.
     parsed = body.select("source_file", "line_no", text.alias("line_text"),
-                         F.from_csv(text, EXPORT_DDL, CSV_OPTIONS).alias("r"))
-    cols = ["source_file", "line_no", *[F.col(f"r.{f}").alias(f) for f in EXPORT_FIELDS]]
-    if keep_line:
-        cols.append("line_text")
-    return parsed.select(*cols)
+                         F.inline(F.array(F.from_csv(text, EXPORT_DDL, CSV_OPTIONS))))
+    return parsed.select(*ROW_COLUMNS, *(["line_text"] if keep_line else []))
 
 
 def parse_export_rows(lines: DataFrame, headers: Optional[DataFrame] = None,

@@ -21,6 +21,7 @@ def _amount(text):
 def invoice_total_check(lines: DataFrame, preamble_lines: int = ingest.PREAMBLE_LINES) -> DataFrame:
     """Per file with a header: the stated total, the footer total and the sum of its lines.
 
+    The footer is the last line like one; every other line counts in the sum.
     ``matches`` is true only when all three are present and equal.
     """
     headers = materialize(ingest.header_lines(lines))
@@ -33,10 +34,16 @@ def invoice_total_check(lines: DataFrame, preamble_lines: int = ingest.PREAMBLE_
                            ingest.CSV_OPTIONS)["amount"]).alias("stated_total"))
     rows = ingest.normalize_amounts(ingest.parse_export_rows(lines, headers))
     footer = (F.coalesce(*[F.col(c) for c in ingest.EXPORT_FIELDS[:3]]).isNull()
-              & (F.col("cost_type") == "Total"))
+              & F.col("cost_type").eqNullSafe("Total"))
+    amount = _amount(F.col("cost"))
     per_file = rows.groupBy("source_file").agg(
-        F.max_by(F.when(footer, _amount(F.col("cost"))), F.when(footer, F.col("line_no"))).alias("footer_total"),
-        F.sum(F.when(~footer, _amount(F.col("cost")))).cast(TOTAL).alias("line_total"))
+        F.max_by(F.when(footer, F.struct(amount.alias("amount"))), F.when(footer, F.col("line_no"))).alias("footer"),
+        F.sum(amount).alias("sum"), F.count(amount).alias("n"))
+    footer_total = F.col("footer.amount")
+    others = F.col("n") - footer_total.isNotNull().cast("int")
+    per_file = per_file.select(
+        "source_file", footer_total.alias("footer_total"),
+        F.when(others > 0, F.col("sum") - F.coalesce(footer_total, F.lit(0))).cast(TOTAL).alias("line_total"))
     out = (headers.select("source_file").join(stated, "source_file", "left")
            .join(per_file, "source_file", "left"))
     agree = (F.col("stated_total").isNotNull() & F.col("footer_total").isNotNull()

@@ -207,26 +207,26 @@ def running_cost(w: Warehouse, min_cost=10, limit: int = 100) -> DataFrame:
     """Largest running costs of (project, service, SKU, credit type, cost type) series.
 
     A fact's running cost sums its series up to and including its invoice date,
-    so facts of one series and date share a value. Instead of a window over
-    every fact, the series are summed per invoice date (one row per series and
-    date), the running sum runs over those, and only the facts of the few
-    series-dates that can reach the top ``limit`` are fetched: each series-date
-    holds at least one fact, so the answer lies in series-dates whose running cost
-    is at least the ``limit``-th largest.
+    so facts of one series and date share a value. The running sum therefore runs
+    over one row per series and date. Every series-date ranked ahead of another by
+    running cost and smallest cost id holds at least one fact ranked ahead, so the
+    facts of the first ``limit`` series-dates contain the answer; only those are
+    looked up, and names are joined last.
     """
     facts = w.cost.select("cost_id", *RUNNING_SERIES, "invoice_date", "usage_unit", "cost")
-    daily = facts.groupBy(*RUNNING_SERIES, "invoice_date").agg(F.sum("cost").alias("day_cost"))
+    daily = facts.groupBy(*RUNNING_SERIES, "invoice_date").agg(F.sum("cost").alias("day_cost"),
+                                                               F.min("cost_id").alias("first_id"))
     for d in ("project", "service", "sku"):
-        daily = daily.join(dimension_names(w, d), f"{d}_id")
+        daily = daily.join(getattr(w, d).select(f"{d}_id"), f"{d}_id", "left_semi")
     win = Window.partitionBy(*RUNNING_SERIES).orderBy("invoice_date")
-    daily = materialize(
-        daily.withColumn("running_cost", total(F.sum("day_cost").over(win)))
-        .where(F.col("running_cost") > F.lit(min_cost)).drop("day_cost")
-    )
-    floor = daily.orderBy(F.desc("running_cost")).limit(limit).agg(F.min("running_cost")).first()[0]
-    needed = daily if floor is None else daily.where(F.col("running_cost") >= F.lit(floor))
-    joined = null_safe_join(facts, broadcast_if_small(needed), RUNNING_SERIES + ["invoice_date"])
-    return (joined.orderBy(F.desc("running_cost"), "cost_id").limit(limit)
+    needed = (daily.withColumn("running_cost", total(F.sum("day_cost").over(win)))
+              .where(F.col("running_cost") > F.lit(min_cost))
+              .orderBy(F.desc("running_cost"), "first_id").limit(limit).drop("day_cost", "first_id"))
+    top = (null_safe_join(facts, F.broadcast(needed), RUNNING_SERIES + ["invoice_date"])
+           .orderBy(F.desc("running_cost"), "cost_id").limit(limit))
+    for d in ("project", "service", "sku"):
+        top = top.join(dimension_names(w, d), f"{d}_id")
+    return (top.orderBy(F.desc("running_cost"), "cost_id").limit(limit)
             .select("cost_id", "service_name", "project_name", "sku_name", "invoice_date",
                     "credit_type", "cost_type", "sku_id", "usage_unit", "running_cost"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from billtide.operators.joins import broadcast_if_small
 from billtide.schema import LINES_SCHEMA
-from billtide.session import materialize
+from billtide.session import materialize, scratch_path
 
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
@@ -34,7 +34,10 @@ def number_lines(raw: DataFrame) -> DataFrame:
     ``raw`` has ``value``, ``file_path``, ``file_name`` and ``block_start``, straight
     from a file scan (one input split per ``(file_path, block_start)``).
     """
-    with_ids = raw.withColumn("row_id", F.monotonically_increasing_id())
+    spark = raw.sparkSession
+    stored = scratch_path(spark, "export-lines")
+    raw.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(stored)
+    with_ids = spark.read.parquet(stored)
     splits = with_ids.groupBy("file_path", "file_name", "block_start").agg(
         F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("rows"))
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
@@ -50,10 +53,25 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def fail_on_hidden_files(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Raise if a folder holds text in files that Spark's listing skips: names starting with '_' or '.'."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    skipped = []
+    for path in map(jvm.org.apache.hadoop.fs.Path, paths):
+        found = path.getFileSystem(conf).globStatus(path) or []
+        for status in found:
+            if status.isDirectory():
+                skipped += [f.getPath().toString() for f in path.getFileSystem(conf).listStatus(status.getPath())
+                            if f.isFile() and f.getLen() > 0 and f.getPath().getName()[0] in "_."]
+    if skipped:
+        raise ValueError("these export files would be skipped, rename them: " + ", ".join(sorted(skipped)))
+
+
 def text_with_metadata(spark: SparkSession, paths: Union[str, Sequence[str]]) -> DataFrame:
     """Every line of the given files or folders with its file's metadata."""
     if isinstance(paths, str):
         paths = [paths]
+    fail_on_hidden_files(spark, paths)
     return (spark.read.schema(TEXT_SCHEMA).format("text").load(list(paths))
             .select("value",
                     F.col("_metadata.file_path").alias("file_path"),
@@ -65,7 +83,8 @@ def scan_exports(spark: SparkSession, path: Union[str, Sequence[str]]) -> DataFr
     """Every line of every file in an export folder: ``(source_file, line_no, value)``.
 
     All files are read whatever their extension. ``line_no`` is 1-based per file,
-    and both LF and CRLF end a line. An empty file gives no rows.
+    and both LF and CRLF end a line. An empty file gives no rows. A file that Spark
+    would skip for its name raises an error.
     """
     return number_lines(text_with_metadata(spark, path))
 

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from billtide import jobs
-from billtide.plans import analytics, exports, quality, reports
+from billtide.plans import allocation, analytics, exports, quality, reports
 
 CASES = {
     "cost_by_service_project": (jobs.cost_by_service_project, reports.COST_BY_SERVICE_PROJECT_SQL),
@@ -48,6 +48,8 @@ CASES = {
     "unused_dimension_rows": (jobs.unused_dimension_rows, quality.UNUSED_DIMENSION_ROWS_SQL),
     "invalid_usage_periods": (jobs.invalid_usage_periods, quality.INVALID_USAGE_PERIODS_SQL),
     "repeated_charges": (jobs.repeated_charges, quality.REPEATED_CHARGES_SQL),
+    "monthly_accrued_cost": (jobs.monthly_accrued_cost, allocation.MONTHLY_ACCRUED_COST_SQL),
+    "monthly_cost_bridge": (jobs.monthly_cost_bridge, allocation.MONTHLY_COST_BRIDGE_SQL),
     "export_invoice_dates": (jobs.export_invoice_dates, exports.EXPORT_INVOICE_DATES_SQL),
     "skip_preamble": (jobs.skip_preamble, exports.SKIP_PREAMBLE_SQL),
 }

@@ -111,3 +111,26 @@ def test_scan_reads_every_extension(spark, workdir):
     write(workdir, "b", "y\n")
     assert sorted(r.source_file for r in scan_exports(spark, workdir).collect()) == ["a.CSV", "b"]
     assert os.path.isdir(workdir)
+
+
+def test_scan_keeps_every_line_when_splits_change_afterwards(spark, workdir):
+    for name in "abc":
+        write(workdir, f"{name}.csv", "".join(f"{name} {i}\n" for i in range(1, 20001)))
+    settings = {"spark.sql.files.openCostInBytes": "1000", "spark.sql.files.minPartitionNum": "4"}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        lines = scan_exports(spark, workdir)
+        spark.conf.set("spark.sql.files.minPartitionNum", "16")
+        got = lines.collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert len(got) == 60000 and all(r.value == f"{r.source_file[0]} {r.line_no}" for r in got)
+
+
+def test_scan_names_files_that_would_be_skipped(spark, workdir):
+    write(workdir, "a.csv", "one\n")
+    write(workdir, "_b.csv", "two\n")
+    with pytest.raises(ValueError, match="_b.csv"):
+        scan_exports(spark, workdir)
