@@ -42,17 +42,18 @@ def check_references(facts: DataFrame, known: dict[str, DataFrame]) -> tuple[Dat
     The distinct keys of the batch are checked against the dimensions first, so
     only the (normally empty) set of unknown keys is joined back to the facts.
     """
-    marked = facts
-    reasons = []
-    for key, dim in REFERENCES:
-        unknown = materialize(
-            facts.where(F.col(key).isNotNull()).select(key).distinct()
-            .join(known[dim].select(key), key, "left_anti")
-            .withColumn(f"__unknown_{key}", F.lit(True)))
-        marked = marked.join(broadcast_if_small(unknown), key, "left")
-        reasons.append(F.when(F.col(f"__unknown_{key}").isNotNull(), F.lit(f"unknown_{key}")))
-    marked = marked.withColumn("__reason", F.coalesce(*reasons)).drop(
-        *[f"__unknown_{k}" for k, _ in REFERENCES])
+    used = facts.select(F.inline(F.array(*[F.struct(F.lit(key).alias("key"), F.col(key).alias("id"))
+                                           for key, _ in REFERENCES]))).where("id IS NOT NULL").distinct()
+    ids = [known[dim].select(F.lit(key).alias("key"), F.col(key).alias("id")) for key, dim in REFERENCES]
+    unknown = broadcast_if_small(materialize(
+        used.join(ids[0].unionByName(ids[1]).unionByName(ids[2]), ["key", "id"], "left_anti")))
+    marked, reasons = facts, []
+    for key, _ in REFERENCES:
+        flag = f"__unknown_{key}"
+        missing = unknown.where(F.col("key") == key).select(F.col("id").alias(key), F.lit(True).alias(flag))
+        marked = marked.join(missing, key, "left")
+        reasons.append(F.when(F.col(flag), F.lit(f"unknown_{key}")))
+    marked = marked.withColumn("__reason", F.coalesce(*reasons)).select(*facts.columns, "__reason")
     rejects = marked.where(F.col("__reason").isNotNull()).select(
         "source_file", "line_no", F.lit("cost").alias("target"), F.col("__reason").alias("reject_reason"))
     return marked.where(F.col("__reason").isNull()).drop("__reason"), rejects

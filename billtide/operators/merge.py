@@ -56,11 +56,12 @@ def merge_costs(existing: DataFrame, incoming: DataFrame) -> tuple[DataFrame, Da
     """
     keyed = incoming.where(has_full_key(incoming))
     free = incoming.where(~has_full_key(incoming))
-    existing_keys = (existing.where(has_full_key(existing)).select(*NATURAL_KEY).distinct()
-                     .withColumn("__exists", F.lit(True)))
-    batch_keys = (keyed.groupBy(*NATURAL_KEY)
-                  .agg(F.min(F.struct("source_file", "line_no")).alias("__first"))
-                  .join(existing_keys, NATURAL_KEY, "left"))
+    batch_keys = materialize(keyed.groupBy(*NATURAL_KEY).agg(F.min(F.struct("source_file", "line_no")).alias("__first")))
+    # Existing facts are looked up by the keys of the batch, so few of them are shuffled.
+    existing_keys = (existing.where(has_full_key(existing)).select(*NATURAL_KEY)
+                     .join(broadcast_if_small(batch_keys.select(*NATURAL_KEY)), NATURAL_KEY, "left_semi")
+                     .distinct().withColumn("__exists", F.lit(True)))
+    batch_keys = batch_keys.join(existing_keys, NATURAL_KEY, "left")
     judged = keyed.join(batch_keys, NATURAL_KEY).withColumn(
         "__dup",
         F.col("__exists").isNotNull()

@@ -9,7 +9,9 @@ of the whole batch, de-duplicated on their natural key and given ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,10 @@ from pyspark.sql import functions as F
 
 from billtide.functions import strict_date, strip_cr
 from billtide.operators import ingest
-from billtide.operators.checks import check_references, check_required
+from billtide.operators.checks import REQUIRED, check_references, check_required, missing_reason
 from billtide.operators.merge import assign_cost_ids, merge_costs, merge_dimension
 from billtide.schema import REJECTS_SCHEMA, TYPED_COST_COLUMNS, Warehouse
-from billtide.session import materialize
+from billtide.session import Scratch, materialize
 from billtide.sources.exports import scan_exports
 from billtide.sources.warehouse import (
     committed_files,
@@ -93,47 +95,46 @@ def _rejects(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in REJECTS_SCHEMA.fields])
 
 
-def plan_load(lines: DataFrame, existing: Warehouse) -> LoadPlan:
-    """Work out what loading ``lines`` adds to ``existing``, without writing anything."""
-    files = materialize(file_facts(lines))
-    rows = materialize(cleaned_rows(lines, files))
+def new_dimension_rows(rows: DataFrame, existing: DataFrame, dim: str) -> tuple[DataFrame, DataFrame]:
+    """``(added, rejects)`` of merging the dimension's rows in cleaned export rows into ``existing``."""
+    extract = {"project": ingest.extract_projects, "service": ingest.extract_services, "sku": ingest.extract_skus}
+    key, attrs = DIMENSION_ATTRIBUTES[dim]
+    passing, missing = check_required(extract[dim](rows, with_line=True), dim)
+    return merge_dimension(existing, passing, key, attrs), _rejects(missing)
+
+
+def plan_load(lines: DataFrame, existing: Warehouse, store: Callable[[DataFrame], DataFrame] = materialize) -> LoadPlan:
+    """Work out what loading ``lines`` adds to ``existing``, without writing to the warehouse.
+
+    Cleaned rows, typed facts and new dimension rows are kept by ``store``, so that each is computed once.
+    """
+    files = store(file_facts(lines))
+    rows = store(cleaned_rows(lines, files))
     rejects = [_rejects(files.where(F.col("status") != "ok").select(
         "source_file", F.lit(None).cast("bigint").alias("line_no"), F.lit("file").alias("target"),
         F.col("status").alias("reject_reason")))]
 
     new_dims, known = {}, {}
-    extractors = {"project": ingest.extract_projects, "service": ingest.extract_services,
-                  "sku": ingest.extract_skus}
-    for dim, (key, attrs) in DIMENSION_ATTRIBUTES.items():
-        incoming = extractors[dim](rows, with_line=True)
-        passing, missing = check_required(incoming, dim)
-        rejects.append(_rejects(missing))
-        added = materialize(merge_dimension(getattr(existing, dim), passing, key, attrs))
-        new_dims[dim] = added
-        known[dim] = getattr(existing, dim).select(key).unionByName(added.select(key))
-
-    raw = ingest.extract_costs(rows)
-    extracted = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("extracted"))
-    typed = ingest.cast_costs(ingest.stamp_invoice_date(raw, files.where(F.col("status") == "ok")))
+    for dim, (key, _) in DIMENSION_ATTRIBUTES.items():
+        added, missing = new_dimension_rows(rows, getattr(existing, dim), dim)
+        new_dims[dim] = store(added)
+        rejects.append(missing)
+        known[dim] = getattr(existing, dim).select(key).unionByName(new_dims[dim].select(key))
+
+    typed = ingest.cast_costs(ingest.stamp_invoice_date(ingest.extract_costs(rows), files.where(F.col("status") == "ok")))
+    typed = store(typed.withColumn("reject_reason", F.coalesce("reject_reason", missing_reason(REQUIRED["cost"]))))
+    extracted = typed.groupBy("source_file").agg(F.count(F.lit(1)).alias("extracted"))
     rejects.append(_rejects(typed.where(F.col("reject_reason").isNotNull()).select(
         "source_file", "line_no", F.lit("cost").alias("target"), "reject_reason")))
-    typed = typed.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    typed, missing = check_required(typed, "cost")
-    rejects.append(_rejects(missing))
-    typed, unknown = check_references(typed, known)
+    passing, unknown = check_references(typed.where(F.col("reject_reason").isNull()).drop("reject_reason"), known)
     rejects.append(_rejects(unknown))
-    appended, duplicates = merge_costs(existing.cost, typed)
+    appended, duplicates = merge_costs(existing.cost, passing)
     rejects.append(_rejects(duplicates.select(
         "source_file", "line_no", F.lit("cost").alias("target"), F.lit("duplicate_key").alias("reject_reason"))))
     start = existing.cost.agg(F.max("cost_id")).first()[0] or 0
     facts = assign_cost_ids(appended, start).select(*LOADED_FACT_COLUMNS)
-
-    all_rejects = rejects[0]
-    for r in rejects[1:]:
-        all_rejects = all_rejects.unionByName(r)
-    return LoadPlan(files=files, project=new_dims["project"], service=new_dims["service"],
-                    sku=new_dims["sku"], cost=facts, rejects=all_rejects,
-                    extracted=extracted)
+    return LoadPlan(files=files, project=new_dims["project"], service=new_dims["service"], sku=new_dims["sku"],
+                    cost=facts, rejects=reduce(DataFrame.unionByName, rejects), extracted=extracted)
 
 
 def _stored(plan: LoadPlan) -> dict[str, DataFrame]:
@@ -146,7 +147,7 @@ def _only(df: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def load_exports(spark: SparkSession, export_dir, root: str, mode: str = "rebuild",
-                 files_per_commit: Optional[int] = None, max_commits: Optional[int] = None) -> DataFrame:
+                 files_per_commit: Optional[int] = None) -> DataFrame:
     """Load every export file in ``export_dir`` (a folder, or a list of files) into ``root``.
 
     ``mode``:
@@ -157,7 +158,6 @@ def load_exports(spark: SparkSession, export_dir, root: str, mode: str = "rebuil
     - 'restart': as 'append', but files commit in ``source_file`` order in groups
       of ``files_per_commit`` (default 1), each group's rows together, and files
       already committed are skipped, so a stopped run can be started again.
-      ``max_commits`` stops after that many groups (a budget per run).
 
     Returns the facts appended by this call, with ``source_file``, ``line_no`` and
     ``cost_id``.
@@ -168,23 +168,24 @@ def load_exports(spark: SparkSession, export_dir, root: str, mode: str = "rebuil
     existing = Warehouse.empty(spark) if mode == "rebuild" else open_warehouse(spark, root)
     if mode == "restart":
         lines = lines.join(F.broadcast(materialize(committed_files(spark, root))), "source_file", "left_anti")
-    plan = plan_load(lines, existing)
+    scratch = Scratch(spark, "load")
+    plan = plan_load(lines, existing, scratch.store)
     load_id = next_load_id(spark, root)
     if mode != "restart":
         write_load(root, load_id, _stored(plan), plan.files.select("source_file"), mode)
+        scratch.remove()
         return _loaded(spark, root, load_id)
 
-    tables = {name: materialize(df) for name, df in _stored(plan).items()}
+    tables = {name: scratch.store(df) for name, df in _stored(plan).items()}
     names = [r[0] for r in plan.files.select("source_file").orderBy("source_file").collect()]
     size = max(1, files_per_commit or 1)
     ids = []
     for n, i in enumerate(range(0, len(names), size)):
-        if max_commits is not None and n >= max_commits:
-            break
         group = spark.createDataFrame([(f,) for f in names[i:i + size]], "source_file string")
         unit_id = load_id + n
         write_load(root, unit_id, {k: _only(v, group) for k, v in tables.items()}, group, "append")
         ids.append(unit_id)
+    scratch.remove()
     return _loaded(spark, root, *ids)
 
 

@@ -66,3 +66,25 @@ def materialize(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+class Scratch:
+    """Intermediate tables of one job, as Parquet in a new folder on shared storage.
+
+    Stored tables are computed once, read column by column and survive lost executors. ``remove`` deletes
+    the folder; call it when nothing reads the tables any more.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._path, self._count = spark, scratch_path(spark, name), 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """``df`` as written to the folder."""
+        self._count += 1
+        path = f"{self._path}/{self._count}"
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -16,6 +16,7 @@ A rebuild commits with mode 'rebuild' and hides every earlier load.
 from __future__ import annotations
 
 import time
+from functools import reduce
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from billtide.schema import TABLE_SCHEMAS, Warehouse
+from billtide.schema import LINEAGE_FIELDS, TABLE_SCHEMAS, Warehouse
 
 LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
@@ -129,3 +130,14 @@ def reset_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """Replace the warehouse with empty, typed tables (an empty rebuild)."""
     save_warehouse(spark, Warehouse.empty(spark), root, mode="rebuild")
     return open_warehouse(spark, root)
+
+
+def describe_tables(w: Warehouse) -> DataFrame:
+    """``table_name, position, column_name, column_type, row_count`` for each column of the star's tables."""
+    parts = []
+    for name in ("project", "service", "sku", "cost"):
+        columns = [f for f in getattr(w, name).schema.fields if f.name not in {x.name for x in LINEAGE_FIELDS}]
+        rows = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(at).alias("position"), F.lit(f.name).alias("column_name"),
+                                  F.lit(f.dataType.simpleString()).alias("column_type")) for at, f in enumerate(columns, 1)])
+        parts.append(getattr(w, name).agg(F.count(F.lit(1)).alias("row_count")).select(F.inline(rows), "row_count"))
+    return reduce(DataFrame.unionByName, parts)

@@ -10,6 +10,7 @@ and the stream's checkpoint records which files were seen.
 
 from __future__ import annotations
 
+import re
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billtide.plans.load import load_exports
-from billtide.sources.exports import decoded_file_name
 
 
 BINARY_FILE_SCHEMA = T.StructType([
@@ -28,6 +28,11 @@ BINARY_FILE_SCHEMA = T.StructType([
 ])
 
 
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that a file listing takes as a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def export_file_stream(spark: SparkSession, export_dir: str, files_per_batch: Optional[int] = None) -> DataFrame:
     """Paths of export files as they arrive (contents are not read by the stream)."""
     reader = spark.readStream.schema(BINARY_FILE_SCHEMA).format("binaryFile")
@@ -40,9 +45,9 @@ def ingest_exports(spark: SparkSession, export_dir: str, root: str, checkpoint_d
                    files_per_batch: Optional[int] = None, available_now: bool = True):
     """Append each arriving export file to the warehouse at ``root``, file by file."""
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        named = batch.select("path", decoded_file_name(F.element_at(F.split("path", "/"), -1)).alias("name"))
-        for row in named.orderBy("name").collect():
-            load_exports(spark, [row["path"]], root, mode="restart")
+        named = batch.select("path", F.element_at(F.split("path", "/"), -1).alias("name"))
+        for row in named.orderBy("name").collect():  # as many rows as the batch has files
+            load_exports(spark, [literal_path(row["path"])], root, mode="restart")
 
     writer = (export_file_stream(spark, export_dir, files_per_batch).writeStream
               .option("checkpointLocation", checkpoint_dir).foreachBatch(load_batch))

@@ -1,10 +1,13 @@
 import os
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
+from billtide.plans import load
 from billtide.plans.load import load_exports
-from billtide.sources import open_warehouse
+from billtide.sources import open_warehouse, reset_warehouse
+from billtide.streaming.exports import ingest_exports
 from tests.export_fixture import F1, write
 
 
@@ -74,15 +77,26 @@ def test_bad_rows_and_files_are_rejected(spark, workdir):
     assert not any(f == "empty-body.csv" for f, _, _ in rejects)
 
 
-def test_restart_equals_one_append(spark, workdir):
+def test_restart_equals_one_append(spark, workdir, monkeypatch):
     files = {f"f{i}.csv": F1.replace("2024-01-31", f"2024-0{i}-28").replace("Alpha,p1", f"Alpha,p{i}")
              for i in range(1, 6)}
     folder = _folder(workdir, "in", files)
     root_a = os.path.join(workdir, "a")
     root_b = os.path.join(workdir, "b")
     one = load_exports(spark, folder, root_a, "append")
-    first = load_exports(spark, folder, root_b, "restart", max_commits=2)
-    assert first.select("source_file").distinct().count() == 2
+    write, writes = load.write_load, []
+
+    def failing_write(*args):
+        writes.append(args)
+        if len(writes) > 2:
+            raise OSError("storage is gone")
+        write(*args)
+
+    monkeypatch.setattr(load, "write_load", failing_write)
+    with pytest.raises(OSError):
+        load_exports(spark, folder, root_b, "restart")
+    monkeypatch.undo()
+    assert open_warehouse(spark, root_b).cost.select("source_file").distinct().count() == 2
     load_exports(spark, folder, root_b, "restart")
     load_exports(spark, folder, root_b, "restart")
     key = ["source_file", "line_no", "cost", "invoice_date", "project_id"]
@@ -90,3 +104,31 @@ def test_restart_equals_one_append(spark, workdir):
     b = sorted(tuple(r) for r in open_warehouse(spark, root_b).cost.select(*key).collect())
     assert a == b == sorted(tuple(r) for r in one.select(*key).collect())
     assert open_warehouse(spark, root_b).cost.select("cost_id").distinct().count() == len(b)
+
+
+def test_missing_values_and_unknown_ids_are_rejected(spark, workdir):
+    text = (F1.replace("229,hour,229.004,229.00", "229,hour,229.004,").replace("Disk, standard", "").replace('"",k2', ",k5")
+            .replace("Beta,p2,org/b", "Beta,p2,"))
+    root = os.path.join(workdir, "wh")
+    load_exports(spark, _folder(workdir, "in", {"a.csv": text}), root, "rebuild")
+    rejects = {(r.line_no, r.target, r.reject_reason) for r in open_warehouse(spark, root).rejects.collect()}
+    assert rejects == {(10, "cost", "missing_cost"), (11, "cost", "unknown_sku_id"), (13, "cost", "duplicate_key"),
+                       (14, "project", "missing_project_hierarchy"), (14, "cost", "unknown_project_id"),
+                       (15, "cost", "unknown_project_id")}
+
+
+def test_reset_leaves_empty_typed_tables(spark, workdir):
+    root = os.path.join(workdir, "wh")
+    load_exports(spark, _folder(workdir, "in", {"a.csv": F1}), root, "rebuild")
+    before = open_warehouse(spark, root)
+    after = reset_warehouse(spark, root)
+    for name in ("project", "service", "sku", "cost"):
+        assert getattr(after, name).isEmpty() and getattr(after, name).schema == getattr(before, name).schema
+
+
+def test_stream_loads_files_whatever_their_names(spark, workdir):
+    folder = _folder(workdir, "in", {"100% a.csv": F1, "a [1].csv": F1.replace("2024-01-31", "2024-02-29")})
+    root = os.path.join(workdir, "wh")
+    ingest_exports(spark, folder, root, os.path.join(workdir, "checkpoint"))
+    files = {r.source_file for r in open_warehouse(spark, root).cost.select("source_file").distinct().collect()}
+    assert files == {"100% a.csv", "a [1].csv"}
