@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billtide.operators import ingest
-from billtide.plans.load import LoadPlan, export_file_summary, file_facts, plan_load
+from billtide.plans.load import LoadPlan, file_facts
 from billtide.schema import TYPED_COST_COLUMNS, Warehouse
 from billtide.session import materialize
 
@@ -46,11 +46,7 @@ def rejects_with_prefix(plan: LoadPlan, prefix: str) -> DataFrame:
     return plan.rejects.where(F.col("reject_reason").startswith(prefix))
 
 
-def file_summary(lines: DataFrame, spark_empty: Warehouse) -> DataFrame:
-    return export_file_summary(plan_load(lines, spark_empty))
-
-
-__all__ = ["appended_facts", "cleaned", "file_facts", "file_summary", "merged_dimension",
+__all__ = ["appended_facts", "cleaned", "file_facts", "merged_dimension",
            "parsed_then", "rejects_with_prefix", "stamped"]
 
 EXPORT_INVOICE_DATES_SQL = r"""
