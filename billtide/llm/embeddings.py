@@ -54,6 +54,8 @@ def _grow_forest(classes: DataFrame, threshold: float, trees: int, seed: int) ->
     leaves = []
     for level in range(depth):
         open_ = materialize(open_.withColumn("at", F.get("along", F.col("tree") * depth + level)))
+        if open_.isEmpty():
+            break
         marks = [k / QUANTILES for k in range(QUANTILES + 1)]
         cuts = open_.groupBy(*node).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("at", marks, 1000).alias("marks"))
         near = lambda cut: F.size(F.filter("marks", lambda m: F.abs(m - cut) <= 1)) / F.lit(QUANTILES + 1.0)
