@@ -170,7 +170,7 @@ class _Labeller:
         yield from map(self._one, waiting, self._score(waiting))
 
     def _one(self, words: list[str], scores: np.ndarray) -> dict:
-        if not words:
+        if not any(c.isalpha() for word in words for c in word):  # nothing, or only signs such as fractions
             return {"lang": "und", "score": 0.0, "spans": []}
         path = best_path(scores, self._penalty)
         starts = np.flatnonzero(np.concatenate([[True], path[1:] != path[:-1]])).tolist()

@@ -56,7 +56,7 @@ def test_languages_of_whole_and_mixed_texts(spark):
     learned = [(text(lang, 30), lang) for lang in WORDS for _ in range(20)] + [(None, "en"), ("text", None)]
     model = languages.fit_languages(spark.createDataFrame(learned, "text string, lang string"))
     mixed = text("en", 40) + " " + text("fr", 60)
-    texts = [text("en", 20), text("fr", 20), text("ru", 3), mixed, None, "", "123 !?", text("fr", 5000)]
+    texts = [text("en", 20), text("fr", 20), text("ru", 3), mixed, None, "", "123 ½ !?", text("fr", 5000)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, language string")
     got = {r.doc_id: r.language for r in languages.label_languages(docs, model).collect()}
     assert [got[i].lang for i in range(8)] == ["en", "fr", "ru", "fr", "und", "und", "und", "fr"]
