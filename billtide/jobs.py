@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billtide.plans import allocation, reports
+from billtide.plans.exports import write_merged_costs, write_merged_dimension
+from billtide.session import scratch_path
 from billtide.sources import read_star
 
 # Defaults for the report parameters that the exports' users pick per run.
@@ -192,27 +194,26 @@ def _plan(spark: SparkSession, folder: str, existing=None):
     return plan_load(_lines(spark, folder), existing if existing is not None else read_star(spark, folder))
 
 
-def merge_projects(spark: SparkSession, folder: str) -> DataFrame:
-    from billtide.plans.exports import merged_dimension
-    star = read_star(spark, folder)
-    return merged_dimension(star, _plan(spark, folder, star), "project")
+def _merge(spark: SparkSession, folder: str, dim: str, path: str | None) -> DataFrame:
+    """The merged dimension, written to ``path`` (default: a new folder in the session's checkpoint folder)."""
+    return write_merged_dimension(_lines(spark, folder), read_star(spark, folder), dim, path or scratch_path(spark, f"merged-{dim}"))
 
 
-def merge_services(spark: SparkSession, folder: str) -> DataFrame:
-    from billtide.plans.exports import merged_dimension
-    star = read_star(spark, folder)
-    return merged_dimension(star, _plan(spark, folder, star), "service")
+def merge_projects(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    return _merge(spark, folder, "project", path)
 
 
-def merge_skus(spark: SparkSession, folder: str) -> DataFrame:
-    from billtide.plans.exports import merged_dimension
-    star = read_star(spark, folder)
-    return merged_dimension(star, _plan(spark, folder, star), "sku")
+def merge_services(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    return _merge(spark, folder, "service", path)
+
+
+def merge_skus(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    return _merge(spark, folder, "sku", path)
 
 
-def merge_costs(spark: SparkSession, folder: str) -> DataFrame:
-    from billtide.plans.exports import appended_facts
-    return appended_facts(_plan(spark, folder))
+def merge_costs(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The facts appended to ``<path>/cost``; skipped ones go to ``<path>/rejects``."""
+    return write_merged_costs(_plan(spark, folder), path or scratch_path(spark, "merged-cost"))
 
 
 def assign_cost_ids(spark: SparkSession, folder: str) -> DataFrame:

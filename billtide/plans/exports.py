@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billtide.operators import ingest
-from billtide.plans.load import LoadPlan, file_facts
+from billtide.plans.load import LoadPlan, cleaned_rows, file_facts, new_dimension_rows
 from billtide.schema import TYPED_COST_COLUMNS, Warehouse
 from billtide.session import materialize
 
@@ -32,22 +32,31 @@ def stamped(lines: DataFrame) -> DataFrame:
     return ingest.stamp_invoice_date(ingest.extract_costs(cleaned(lines)), dates)
 
 
-def merged_dimension(existing: Warehouse, plan: LoadPlan, dim: str) -> DataFrame:
-    """The dimension after the load: existing rows unchanged plus the new ones."""
+def write_merged_dimension(lines: DataFrame, existing: Warehouse, dim: str, path: str) -> DataFrame:
+    """Write the dimension as a load of ``lines`` leaves it to ``path``: existing rows unchanged plus the new ones.
+
+    Only the dimension's own rows are extracted; facts are neither typed nor checked.
+    """
     table = getattr(existing, dim)
-    return table.unionByName(getattr(plan, dim).select(*table.columns))
+    added, _ = new_dimension_rows(cleaned_rows(lines, materialize(file_facts(lines))), table, dim)
+    table.unionByName(added.select(*table.columns)).write.parquet(path)
+    return lines.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def appended_facts(plan: LoadPlan) -> DataFrame:
-    return plan.cost.select("source_file", "line_no", *TYPED_COST_COLUMNS)
+def write_merged_costs(plan: LoadPlan, path: str) -> DataFrame:
+    """Append the load's facts to ``<path>/cost`` and the skipped ones to ``<path>/rejects``; returns the facts."""
+    facts = plan.cost.select("source_file", "line_no", *TYPED_COST_COLUMNS)
+    plan.cost.write.mode("append").parquet(f"{path}/cost")
+    plan.rejects.where("reject_reason = 'duplicate_key'").write.mode("append").parquet(f"{path}/rejects")
+    return facts.sparkSession.read.schema(plan.cost.schema).parquet(f"{path}/cost").select(*facts.columns)
 
 
 def rejects_with_prefix(plan: LoadPlan, prefix: str) -> DataFrame:
     return plan.rejects.where(F.col("reject_reason").startswith(prefix))
 
 
-__all__ = ["appended_facts", "cleaned", "file_facts", "merged_dimension",
-           "parsed_then", "rejects_with_prefix", "stamped"]
+__all__ = ["cleaned", "file_facts", "parsed_then", "rejects_with_prefix", "stamped", "write_merged_costs",
+           "write_merged_dimension"]
 
 EXPORT_INVOICE_DATES_SQL = r"""
 with hits as (select source_file, line_no, value from export_line

@@ -4,8 +4,10 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from billtide import jobs
 from billtide.plans import load
 from billtide.plans.load import load_exports
+from billtide.schema import COST_SCHEMA, LINES_SCHEMA, TABLE_SCHEMAS
 from billtide.sources import open_warehouse, reset_warehouse
 from billtide.streaming.exports import ingest_exports
 from tests.export_fixture import F1, write
@@ -132,3 +134,19 @@ def test_stream_loads_files_whatever_their_names(spark, workdir):
     ingest_exports(spark, folder, root, os.path.join(workdir, "checkpoint"))
     files = {r.source_file for r in open_warehouse(spark, root).cost.select("source_file").distinct().collect()}
     assert files == {"100% a.csv", "a [1].csv"}
+
+
+def test_merges_write_their_tables(spark, workdir):
+    star = _folder(workdir, "star", {})
+    old = {"project": [("p1", "Old name", "org")], "service": [("s1", "Compute")], "sku": [("k1", "Core")]}
+    for name, rows in old.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.parquet(f"{star}/{name}.parquet")
+    spark.createDataFrame([], COST_SCHEMA).write.parquet(f"{star}/cost.parquet")
+    lines = [("a.csv", i, line) for i, line in enumerate(F1.rstrip("\n").split("\n"), 1)]
+    spark.createDataFrame(lines, LINES_SCHEMA).write.parquet(f"{star}/export_line.parquet")
+    jobs.merge_projects(spark, star, f"{workdir}/project")
+    assert {tuple(r) for r in spark.read.parquet(f"{workdir}/project").collect()} == {("p1", "Old name", "org"), ("p2", "Beta", "org/b")}
+    assert {r.sku_id for r in jobs.merge_skus(spark, star).collect()} == {"k1", "k2", "k4"}
+    appended = jobs.merge_costs(spark, star, f"{workdir}/merged")
+    assert sorted(r.line_no for r in appended.collect()) == [10, 11, 12, 14, 15]
+    assert [(r.line_no, r.reject_reason) for r in spark.read.parquet(f"{workdir}/merged/rejects").collect()] == [(13, "duplicate_key")]
