@@ -362,6 +362,11 @@ def invoice_total_check(spark: SparkSession, folder: str) -> DataFrame:
     return check(_lines(spark, folder))
 
 
+def expected_facts(spark: SparkSession, folder: str) -> DataFrame:
+    from billtide.plans.audit import expected_facts as expected
+    return expected(_lines(spark, folder))
+
+
 def ignored_project_renames(spark: SparkSession, folder: str) -> DataFrame:
     from billtide.plans.audit import ignored_project_renames as renames
     return renames(_lines(spark, folder), read_star(spark, folder).project)

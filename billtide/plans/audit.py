@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billtide.functions import strip_cr
 from billtide.functions.money import AMOUNT_PATTERN
 from billtide.operators import ingest
-from billtide.plans.load import file_facts
-from billtide.schema import TOTAL
+from billtide.operators.checks import REQUIRED, missing_reason
+from billtide.operators.merge import has_full_key
+from billtide.plans.load import cleaned_rows, file_facts
+from billtide.schema import NATURAL_KEY, TOTAL, TYPED_COST_COLUMNS
 from billtide.session import materialize
 
 
@@ -70,3 +72,24 @@ def ignored_project_renames(lines: DataFrame, project: DataFrame) -> DataFrame:
             .select("project_id", "warehouse_name", "export_name", "first_file", "files"))
 
 
+
+
+def expected_facts(lines: DataFrame) -> DataFrame:
+    """The facts that a rebuild from ``lines`` must load, by the rules alone, to compare a load with row by row.
+
+    ``fact_no`` counts the facts of a file from 1. Unlike a load, this merges no dimension: an id is
+    known if any cleaned row of the folder names it in full.
+    """
+    files = materialize(file_facts(lines).where("status = 'ok'"))
+    rows = materialize(cleaned_rows(lines, files))
+    facts = ingest.cast_costs(ingest.stamp_invoice_date(ingest.extract_costs(rows), files))
+    facts = facts.where(F.coalesce("reject_reason", missing_reason(REQUIRED["cost"])).isNull()).drop("reject_reason")
+    for key, named in (("project_id", ["project_name", "project_hierarchy"]), ("service_id", ["service_name"]), ("sku_id", ["sku_name"])):
+        known = rows.dropna(subset=[key, *named]).select(key).distinct().withColumn("_known", F.lit(True))
+        facts = facts.join(known, key, "left").where(F.col(key).isNull() | F.col("_known")).drop("_known")
+    facts = materialize(facts)
+    keyed = facts.dropna(subset=NATURAL_KEY)
+    first = keyed.groupBy(*NATURAL_KEY).agg(F.min(F.struct("source_file", "line_no")).alias("at")).select("at.*")
+    kept = keyed.join(first, ["source_file", "line_no"], "left_semi").unionByName(facts.where(~has_full_key(facts)))
+    number = F.row_number().over(Window.partitionBy("source_file").orderBy("line_no")).cast("bigint")
+    return kept.select("source_file", "line_no", number.alias("fact_no"), *TYPED_COST_COLUMNS)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from billtide import jobs
 from billtide.plans import load
+from billtide.plans.audit import expected_facts
 from billtide.plans.load import load_exports
 from billtide.schema import COST_SCHEMA, LINES_SCHEMA, TABLE_SCHEMAS
-from billtide.sources import open_warehouse, reset_warehouse
+from billtide.sources import open_warehouse, reset_warehouse, scan_exports
 from billtide.streaming.exports import ingest_exports
 from tests.export_fixture import F1, write
 
@@ -150,3 +151,15 @@ def test_merges_write_their_tables(spark, workdir):
     appended = jobs.merge_costs(spark, star, f"{workdir}/merged")
     assert sorted(r.line_no for r in appended.collect()) == [10, 11, 12, 14, 15]
     assert [(r.line_no, r.reject_reason) for r in spark.read.parquet(f"{workdir}/merged/rejects").collect()] == [(13, "duplicate_key")]
+
+
+def test_a_rebuild_loads_the_expected_facts(spark, workdir):
+    files = {"a.csv": F1, "b.csv": F1.replace("2024-01-31", "2024-02-29").replace("5,GiB,5,5.00", "5,GiB,5,abc").replace("Beta,p2,org/b", "Beta,p3,"),
+             "undated.csv": F1.replace("Invoice date", "Date")}
+    folder = _folder(workdir, "in", files)
+    loaded = load_exports(spark, folder, os.path.join(workdir, "wh"), "rebuild")
+    expected = expected_facts(scan_exports(spark, folder))
+    columns = [c for c in expected.columns if c != "fact_no"]
+    key = lambda row: (row.source_file, row.line_no)
+    assert sorted(expected.select(columns).collect(), key=key) == sorted(loaded.select(columns).collect(), key=key)
+    assert sorted(r.fact_no for r in expected.where("source_file = 'a.csv'").collect()) == [1, 2, 3, 4, 5]
