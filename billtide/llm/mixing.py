@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billtide.operators.joins import broadcast_if_small
+from billtide.session import materialize
+
 SPACE = r"[ \x09-\x0D]+"
 #: Documents of a source are dealt by hash to so many slices; only one of them needs a running total.
 SLICES_LOG2 = 12
@@ -83,6 +86,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
             .join(own(last, "last"), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source"))
     plan = plan.select(F.struct("source", "source_size", "target", "whole", F.col("_slice").alias("slice"),
                                 F.col("_last").alias("last")).alias("_mix_plan"))
+    plan = broadcast_if_small(materialize(plan))  # one row per source; texts of a large source stay where they are
 
     rows = docs.withColumn("mix", F.struct(word_count(F.col(text)).alias("size"), place.alias("place")))
     mine, row = F.col("_mix_plan"), F.col("mix")
