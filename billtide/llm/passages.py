@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from billtide.llm.pieces import with_arrow_column
 
@@ -99,7 +99,7 @@ def repeated_windows(docs: DataFrame, min_words: int, id: str, text: str) -> Dat
     start = min_words - width + 1
     texts = docs.where(F.col(text).isNotNull()).select(F.col(id).alias("id"), F.xxhash64(text).alias("text_key"),
                                                        _word_hashes(F.col(text)).alias("words"))
-    suffix_schema = StructType([StructField("key", LongType()), *texts.schema.fields[:2], StructField("at", IntegerType())])
+    suffix_schema = StructType([StructField("key", LongType()), *texts.schema.fields[:2], StructField("at", ArrayType(IntegerType()))])
 
     def suffixes(batches):
         for batch in _parts(batches):
@@ -107,15 +107,20 @@ def repeated_windows(docs: DataFrame, min_words: int, id: str, text: str) -> Dat
             at = minimisers(words, left, width, min(MINIMISER_WORDS, start))
             at = at[left[at] >= start]
             place = np.asarray(batch["words"].value_lengths())[rows[at]] - left[at]
-            yield pa.RecordBatch.from_arrays([pa.array(run_hashes(words, start)[at].view(np.int64)), batch["id"].take(rows[at]),
-                                              batch["text_key"].take(rows[at]), pa.array(place.astype(np.int32))],
-                                             suffix_schema.names)
+            keys = run_hashes(words, start)[at].view(np.int64)
+            # A text gives each key once, with all its places: a line repeated in it makes no hot key.
+            order = np.lexsort((keys, rows[at]))
+            keys, owner = keys[order], rows[at][order]
+            first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])])[:len(keys)])
+            places = pa.ListArray.from_arrays(pa.array(np.append(first, len(keys)).astype(np.int32)), pa.array(place[order].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[first]), batch["id"].take(owner[first]),
+                                              batch["text_key"].take(owner[first]), places], suffix_schema.names)
 
     kept = texts.mapInArrow(suffixes, suffix_schema)
     equal = (kept.groupBy("key").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"))
              .where("a <> b").select("key"))
     matched = (kept.join(equal, "key").groupBy("text_key")
-               .agg(F.collect_set("at").alias("matches"), F.min("id").alias("first")))
+               .agg(F.flatten(F.collect_set("at")).alias("matches"), F.min("id").alias("first")))
 
     window_schema = StructType([StructField("window", LongType()), *texts.schema.fields[:2], StructField("at", IntegerType())])
 
