@@ -149,33 +149,46 @@ def repeated_windows(docs: DataFrame, min_words: int, id: str, text: str) -> Dat
     return around.join(shared.select("window", "first_id"), "window").select("id", "text_key", "at", "first_id")
 
 
-def _spans(windows: DataFrame, min_words: int) -> DataFrame:
-    """``text_key, start, end, first_id``: overlapping and adjacent windows joined to spans of words."""
-    order = Window.partitionBy("text_key").orderBy("at")
+def _spans(windows: DataFrame, min_words: int, *keys: str) -> DataFrame:
+    """``keys, start, end``: overlapping and adjacent windows with the same ``keys`` joined to spans of words."""
+    order = Window.partitionBy(*keys).orderBy("at")
     apart = F.coalesce(F.col("at") - F.lag("at").over(order) > min_words, F.lit(True))
     return (windows.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
-            .groupBy("text_key", "span").agg(F.min("at").alias("start"), (F.max("at") + min_words).alias("end"),
-                                             F.min("first_id").alias("first_id")))
+            .groupBy(*keys, "span").agg(F.min("at").alias("start"), (F.max("at") + min_words).alias("end")).drop("span"))
+
+
+def _joined(passages: DataFrame) -> DataFrame:
+    """``text_key, start, end, first_id, passages``: overlapping and adjacent passages of a text as one span that lists them."""
+    order = Window.partitionBy("text_key").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("start") > reached, F.lit(True))
+    return (passages.withColumn("apart", apart.cast("int"))
+            .withColumn("span", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("text_key", "span")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"),
+                 F.sort_array(F.collect_list(F.struct("start", "end", "first_id"))).alias("passages")).drop("span"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``<id>, start, end, first_id``: every span of words made of passages that two or more documents have.
+    """``<id>, start, end, first_id, passages``: every span of words made of passages that two or more documents have.
 
     A passage has ``min_words`` words or more, and words lie between ASCII white space. ``start`` and
     ``end`` count words, and ``first_id`` is the smallest id of a document with a passage of the span
-    (null if none has an id). Each document with such a passage is listed, the first one included. A
-    text that several documents share is one span from end to end in each of them, if it has
-    ``min_words`` words. Null, empty and short texts have no spans; an empty table gives no rows.
+    (null if none has an id). ``passages`` lists the span's passages as ``start, end, first_id``, each with
+    the first document that has it; only those with the same first document are joined.
+    Each document with such a passage is listed, the first one included. A text that several documents
+    share is one span from end to end in each of them, if it has ``min_words`` words; its passages are the
+    whole text, with the first of its copies, and those that other texts have too. Null, empty and short
+    texts have no spans; an empty table gives no rows.
     """
     rows = docs.where(F.col(text).isNotNull()).select(
         F.col(id).alias("id"), F.xxhash64(text).alias("text_key"),
         F.size(F.filter(F.split(F.col(text), SPACE), lambda w: w != "")).alias("n"))
     copied = (rows.groupBy("text_key", "n").agg(F.count(F.lit(1)).alias("rows"), F.min("id").alias("first_id"))
               .where((F.col("rows") > 1) & (F.col("n") >= min_words))
-              .select("text_key", F.lit(0).alias("start"), F.col("n").alias("end"), "first_id"))
-    spans = _spans(repeated_windows(docs, min_words, id, text), min_words).select("text_key", "start", "end", "first_id")
-    spans = spans.join(copied, "text_key", "left_anti").unionByName(copied)
-    return rows.join(spans, "text_key").select(F.col("id").alias(id), "start", "end", "first_id")
+              .select("text_key", "first_id", F.lit(0).alias("start"), F.col("n").alias("end")))
+    spans = _joined(_spans(repeated_windows(docs, min_words, id, text), min_words, "text_key", "first_id").unionByName(copied))
+    return rows.join(spans, "text_key").select(F.col("id").alias(id), "start", "end", "first_id", "passages")
 
 
 def cut_repeated_passages(docs: DataFrame, min_words: int = 50, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -186,7 +199,7 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 50, id: str = "doc_i
     id count as one.
     """
     later = repeated_windows(docs, min_words, id, text).where("first_id < id")
-    cuts = (_spans(later, min_words).groupBy("text_key")
+    cuts = (_spans(later, min_words, "text_key").groupBy("text_key")
             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
             .select(F.col("text_key").alias("_passage_key"), F.col("cuts.start").alias("_passage_start"),
                     F.col("cuts.end").alias("_passage_end")))

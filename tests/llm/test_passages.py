@@ -61,6 +61,17 @@ def test_a_passage_stays_in_one_document(spark):
     assert first_holders <= set(cut) and windows(cut) <= windows(texts) | windows(cut)
 
 
+def test_every_passage_names_its_first_document(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    a, b, own = words("a", 60), words("b", 70), words("own", 20)
+    texts = {3: f"{a} {words('c', 5)}", 5: f"{words('d', 5)} {b}", 7: f"{a} {b}", 10: f"{own} {a}", 11: f"{own} {a}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.start, r.end, r.first_id, [tuple(p) for p in r.passages]) for r in repeated_passages(docs).collect()}
+    copy = (0, 80, 3, [(0, 80, 10), (20, 80, 3)])
+    assert found == {3: (0, 60, 3, [(0, 60, 3)]), 5: (5, 75, 5, [(5, 75, 5)]),
+                     7: (0, 130, 3, [(0, 60, 3), (60, 130, 5)]), 10: copy, 11: copy}
+
+
 def test_nulls_and_empty_tables(spark):
     long = " ".join(f"x{i}" for i in range(60))
     docs = spark.createDataFrame([(None, long), (None, long + " more"), (3, long), (3, long), (4, None)], "doc_id long, text string")
