@@ -19,7 +19,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measurements of every document, its failure bits, and whether the current policy keeps it."""
     ledger = quality.quality_ledger(_table(spark, folder, "documents").select("doc_id", "text"))
     base = quality.rule_mask(quality.POLICIES["base"])
-    return quality.apply_policy(ledger, "2024-1").select(
+    return quality.apply_policy(ledger, "2024-2").select(
         "doc_id",
         *[f"quality.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         (F.col("quality.failed").bitwiseAND(base) != 0).alias("base_failed"), "kept",

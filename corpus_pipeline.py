@@ -17,7 +17,7 @@ from billtide.session import scratch_path
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the current quality policy keeps."""
-    return quality.apply_policy(quality.quality_ledger(docs), "2024-1").where("kept").select(*docs.columns)
+    return quality.apply_policy(quality.quality_ledger(docs), "2024-2").where("kept").select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The quality ledger against a plain count of the same measurements."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -40,5 +41,32 @@ def test_policies_read_the_stored_bits(spark):
         mask = rule_mask(rules)
         assert found == {rule: (sum(bool(bits & rule_mask([rule])) for bits in failed.values()),
                                 sum(bits & mask == rule_mask([rule]) for bits in failed.values())) for rule in rules}
-    assert failed[13] == 0 and failed[0] == rule_mask(["few_words"]) and len(RULES) == len(POLICIES["2024-1"])
+    assert failed[13] == 0 and failed[0] == rule_mask(["few_words", "few_words_any_script"])
+    assert POLICIES["2024-1"] == tuple(RULES)[:7] and len(POLICIES["2024-2"]) == 7
     assert quality_ledger(ledger.limit(0)).count() == 0
+
+
+#: Words of several scripts, and what stands between them.
+SCRIPTS = {
+    "hi": ("सभी मनुष्यों को गौरव और अधिकारों के विषय में जन्मजात स्वतन्त्रता समानता प्राप्त है उन्हें बुद्धि की देन", " "),
+    "bn": ("সমস্ত মানুষ স্বাধীনভাবে সমান মর্যাদা এবং অধিকার নিয়ে জন্মগ্রহণ করে তাঁদের বিবেক বুদ্ধি আছে সুতরাং সকলেরই", " "),
+    "ta": ("மனிதப் பிறிவியினர் சகலரும் சுதந்திரமாகவே பிறக்கின்றனர் அவர்கள் மதிப்பிலும் உரிமைகளிலும் சமமானவர்கள்", " "),
+    "en": ("all human beings are born free and equal in dignity rights they have reason conscience should act", " "),
+    "th": ("มนุษย์ ทั้งหลาย เกิดมา มี อิสระ และ เสมอภาค กัน ใน เกียรติศักดิ์ สิทธิ ต่างมี เหตุผล มโนธรรม ควร ปฏิบัติ", ""),
+    "zh": ("人人 生而 自由 在 尊严 和 权利 上 一律 平等 他们 赋有 理性 良心 并 应以 兄弟 关系 精神 相对待", ""),
+}
+
+
+def test_clean_texts_of_any_script_are_kept(spark):
+    rng = random.Random(3)
+    text = lambda lang, n: SCRIPTS[lang][1].join(rng.choice(SCRIPTS[lang][0].split()) for _ in range(n))
+    phrases = lambda lang: " ".join(text(lang, 12) for _ in range(60))
+    rows = [(lang, text(lang, 200), True) for lang in SCRIPTS] + [(f"{lang} phrases", phrases(lang), True) for lang in ("th", "zh")]
+    rows += [(f"{lang} short", text(lang, 20), False) for lang in SCRIPTS]
+    rows += [(f"{lang} numbers", text(lang, 100) + " 12345678901" * 100, False) for lang in SCRIPTS]
+    ledger = quality_ledger(spark.createDataFrame(rows, "name string, text string, good boolean"))
+    wrong = {r.name: [rule for rule in RULES if r.quality.failed & rule_mask([rule])]
+             for r in apply_policy(ledger, "2024-2").collect() if r.kept != r.good}
+    assert not wrong
+    rejected = {r.name for r in apply_policy(ledger, "2024-1").collect() if r.good and not r.kept}
+    assert {"hi", "bn", "ta", "th", "zh", "th phrases", "zh phrases"} == rejected
