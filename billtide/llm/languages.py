@@ -122,7 +122,8 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     best = int(scores.sum(axis=0).argmax())
     gain = np.cumsum(scores - scores[:, best:best + 1], axis=0, dtype=np.float64)
     lowest = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
-    if (gain - lowest).max() <= penalty:  # no stretch in another language pays for changing to it
+    # Two stretches in other languages, side by side, need one change: below half its price none pays.
+    if (gain - lowest).max() <= penalty / 2:
         return np.full(len(scores), best)
     value, came = scores[0].tolist(), []
     for own in scores[1:].tolist():

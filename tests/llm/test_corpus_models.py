@@ -75,6 +75,10 @@ def test_best_path_equals_all_paths(penalty):
         assert math.isclose(value(languages.best_path(scores, penalty)), best)
 
 
+def test_two_languages_side_by_side_share_one_change():
+    assert languages.best_path(np.array([[-10.0, 0, -40], [-10, -40, 0]]), 12).tolist() == [1, 2]
+
+
 def test_text_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "CHUNK_BYTES", 3000)
     rng = random.Random(4)
