@@ -80,15 +80,29 @@ class LanguageModel:
         return found - found.max(axis=1, keepdims=True)
 
 
+def _even_share(sizes: list[int], most: int) -> float:
+    """How many rows each language may give so that all give ``most`` together, small ones all they have."""
+    left = most
+    for i, size in enumerate(sorted(sizes)):
+        share = left / (len(sizes) - i)
+        if size > share:
+            return share
+        left -= size
+    return float("inf")
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", max_documents: int = 40_000) -> LanguageModel:
     """Count n-grams and scripts per language in about ``max_documents`` rows, chosen by a hash of their text.
 
-    Rows without text or label are not used. Only counts per bucket and language reach the driver.
+    Languages give equally many rows, and rare ones all of theirs. Rows without text or label are not used. Only counts per bucket and language reach the driver.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    share = max_documents / max(1, rows.count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = {row["lang"]: row["n"] for row in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    share = _even_share(list(sizes.values()), max_documents)
+    limits = {lang: int(share / n * (1 << 40)) for lang, n in sizes.items() if n > share}
+    if limits:
+        limit = F.create_map(*[F.lit(x) for x in chain.from_iterable(limits.items())])[F.col("lang")]
+        rows = rows.where(limit.isNull() | (F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < limit))
     schema = StructType().add("lang", StringType()).add("slot", LongType()).add("n", LongType())
 
     def counts(batches):

@@ -65,6 +65,15 @@ def test_languages_of_whole_and_mixed_texts(spark):
     assert {r.language.lang for r in languages.label_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned_from_all_its_texts(spark):
+    rare = [(f"кошка и собака пошли туда {word}", "ru") for word in WORDS["ru"].split()]
+    common = [(f"the cat went {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}", "en") for i in range(4000)]
+    fit = lambda rows, **most: languages.fit_languages(spark.createDataFrame(rows, "text string, lang string"), **most)
+    model = fit(rare + common, max_documents=100)
+    assert model.languages == ["en", "ru"]
+    assert np.array_equal(model.weights[:, 1], fit(rare).weights[:, 0])
+
+
 @pytest.mark.parametrize("penalty", [0.5, 3.0])
 def test_best_path_equals_all_paths(penalty):
     rng = np.random.default_rng(0)
