@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billtide.llm import bpe, embeddings, language_model, languages, mixing, passages, quality, simhash, token_counts, token_files
+from billtide.llm import (
+    alignment, bpe, compression_classifier, embeddings, language_model, languages, mixing, passages, quality, simhash, token_counts,
+    token_files,
+)
 from billtide.session import scratch_path
 
 
@@ -97,3 +100,19 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links to near copies of its label, its group, and whether it is the one to keep."""
     found = embeddings.embedding_groups(_table(spark, folder, "embeddings"), threshold=0.98)
     return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how common its matches are in the corpus."""
+    aligned = alignment.Alignment(_table(spark, folder, "documents"), _tokenizer(tokenizers, "byte_bpe_50k.json"),
+                                  _tokenizer(tokenizers, "piece_bpe_32k.model"))
+    return aligned.documents()
+
+
+def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that every document is good, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
+    model = compression_classifier.fit_quality(docs.where(fold != 0), _table(spark, folder, "labels"))
+    scored = compression_classifier.score_quality(docs.withColumn("held_out", fold == 0), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
