@@ -12,7 +12,6 @@ import hashlib
 import re
 from collections import defaultdict
 from functools import lru_cache
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +22,14 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stri
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from billtide.llm.words import LETTER, PUNCTUATION, WORDS, WordNumbers, encode_words, spread
 from billtide.session import Scratch
 
-#: A word starts at a space or line feed behind other text; neither tokenizer joins characters across it.
-WORDS = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 SPACE = "▁"
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 #: Text that is aligned at once, and words that a worker remembers.
-CHUNK_CHARACTERS = 1 << 23
-REMEMBERED_WORDS = 400_000
+CHUNK_CHARACTERS = 1 << 21
+REMEMBERED_WORDS = 300_000
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -42,12 +40,6 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The indices ``starts[k] .. starts[k] + counts[k] - 1`` of all k, one after another."""
-    ends = np.cumsum(counts)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
-
-
 def _tally(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order and the sum of the weights of each."""
     order = np.argsort(keys, kind="stable")
@@ -80,96 +72,113 @@ class WordAligner:
         pieces = [self._b.id_to_piece(k) for k in range(self._b.get_piece_size())]
         self.bytes_b = [bytes([int(code[1], 16)]) if (code := BYTE_PIECE.fullmatch(piece)) else piece.replace(SPACE, " ").encode()
                         for piece in pieces]
-        # Pieces that hold text behind a space or line feed inside a word would join words.
-        apart = not any("\n" in piece or re.search(f"[^{SPACE}]{SPACE}", piece) for piece in pieces)
+        written = [piece for k, piece in enumerate(pieces) if not (self._b.is_control(k) or self._b.is_unknown(k) or self._b.is_byte(k))]
+        apart = not any(re.search(rf"\n|[^{SPACE}]{SPACE}|{LETTER}[{PUNCTUATION}]", piece) for piece in written)
         self._words = WORDS.findall if apart else lambda text: [text]
         self._length_a = np.array([*map(len, self.bytes_a)], np.int64)
         self._length_b = np.array([*map(len, self.bytes_b)], np.int64)
         by_bytes = {text: id for id, text in reversed([*enumerate(self.bytes_b)])}
         self.same_bytes = np.array([by_bytes.get(text, -1) for text in self.bytes_a], np.int64)
+        self._cells: list[str] = []
         self.clear()
 
     def clear(self) -> None:
-        self._index: defaultdict[str, int] = defaultdict()
-        self._index.default_factory = self._index.__len__
+        self._numbers = WordNumbers(self._words)
         self._pair_index: defaultdict[int, int] = defaultdict()
         self._pair_index.default_factory = self._pair_index.__len__
         self.measures = np.zeros((0, len(MEASURES)), np.int64)
         self.whole = np.zeros(0, bool)
         self.groups: list[str] = []
-        self.starts, self.links, self.times = np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.starts, self.links, self.times = np.zeros(1, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64)
         self.pairs = np.zeros(0, np.int64)
 
     def number(self, text: str) -> np.ndarray:
         """The numbers of the words of a space and ``text``."""
-        words = self._words(" " + text)
-        return np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
+        return self._numbers.number(" " + text)
 
     def is_full(self) -> bool:
-        return len(self._index) > REMEMBERED_WORDS
+        return len(self._numbers) > REMEMBERED_WORDS
+
+    def _encode_a(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self._a.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _tokens_b(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word. The library puts a space before a text: it replaces a word's own, or goes again."""
-        found = self._b.encode([word[1:] if word[0] == " " else word for word in words], num_threads=1)
-        space = [self._b.piece_to_id(SPACE)]
-        return [space if word == " " else ids if word[0] == " " else ids[1:] for word, ids in zip(words, found)]
+    def _encode_b(self, texts: list[str]) -> list[list[int]]:
+        """Ids of texts that begin with a space, which the library adds itself."""
+        return self._b.encode([text[1:] for text in texts], num_threads=1)
+
+    def _encode_b_alone(self, words: list[str]) -> list[list[int]]:
+        """Ids of any words: a line feed, which joins with nothing, holds off the space that the library adds."""
+        return [ids[2:] for ids in self._b.encode(["\n" + word for word in words], num_threads=1)]
 
     def align_new(self) -> None:
         """Align the words numbered since the last call."""
-        words = [*islice(self._index, len(self.groups), None)]
+        words = self._numbers.new()
         if not words:
             return
-        lists_a = [found.ids for found in self._a.encode_batch_fast(words, add_special_tokens=False)]
-        lists_b = self._tokens_b(words)
-        whole = np.array([word.encode() == b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b))
-                          for word, a, b in zip(words, lists_a, lists_b)])
-        lists_a = [ids if ok else [] for ids, ok in zip(lists_a, whole)]
-        lists_b = [ids if ok else [] for ids, ok in zip(lists_b, whole)]
-        a, b = (np.fromiter(chain.from_iterable(lists), np.int64) for lists in (lists_a, lists_b))
+        a, n_a = encode_words(words, self._encode_a, self._encode_a, self.bytes_a)
+        b, n_b = encode_words(words, self._encode_b, self._encode_b_alone, self.bytes_b)
+        whole = np.ones(len(words), bool)
+        if not self._joined(a, self.bytes_a) == self._joined(b, self.bytes_b) == "".join(words).encode():
+            own, other = (np.split(ids, np.cumsum(n)[:-1]) for ids, n in ((a, n_a), (b, n_b)))
+            whole = np.array([self._joined(i, self.bytes_a) == self._joined(j, self.bytes_b) == word.encode()
+                              for word, i, j in zip(words, own, other)])
+            a, b = a[np.repeat(whole, n_a)], b[np.repeat(whole, n_b)]
+            n_a, n_b = n_a * whole, n_b * whole
         ends_a, ends_b = np.cumsum(self._length_a[a]), np.cumsum(self._length_b[b])
         ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
         group_a, group_b = np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b)
         count_a, count_b = np.bincount(group_a, minlength=len(ends)), np.bincount(group_b, minlength=len(ends))
-        n_a, n_b = np.array([*map(len, lists_a)]), np.array([*map(len, lists_b)])
-        word = np.repeat(np.arange(len(words)), n_a)[np.cumsum(count_a) - 1] if len(ends) else np.zeros(0, np.int64)
+        word = np.repeat(np.arange(len(words)), n_a)[np.cumsum(count_a) - 1]
         n_groups = np.bincount(word, minlength=len(words))
         n_links = np.bincount(word, count_a * count_b, minlength=len(words)).astype(np.int64)
 
-        # Equal tokens of a group count once with their number, so that long runs of one character stay short.
-        wide = np.int64(len(self.bytes_a) + len(self.bytes_b))
-        keys_a, times_a = _tally(group_a * wide + a, np.ones(len(a), np.int64))
-        keys_b, times_b = _tally(group_b * wide + b, np.ones(len(b), np.int64))
-        own, distinct_b = keys_a // wide, np.bincount(keys_b // wide, minlength=len(ends))
-        partner = _spread((np.cumsum(distinct_b) - distinct_b)[own], distinct_b[own])
-        link_a = np.repeat(np.arange(len(keys_a)), distinct_b[own])
-        pair = (keys_a[link_a] % wide << 32) | keys_b[partner] % wide
+        pair, times, n_pairs = self._link(a, b, group_a, group_b, count_a, count_b, word, len(words))
         distinct, place = np.unique(pair, return_inverse=True)
-        number = np.fromiter(map(self._pair_index.__getitem__, distinct.tolist()), np.int64, len(distinct))[place]
+        number = np.fromiter(map(self._pair_index.__getitem__, distinct.tolist()), np.int32, len(distinct))
         known = np.zeros(len(self._pair_index), np.int64)
         known[:len(self.pairs)] = self.pairs
-        known[number] = pair
-
+        known[number] = distinct
         self.pairs = known
-        self.links = np.append(self.links, number)
-        self.times = np.append(self.times, times_a[link_a] * times_b[partner])
-        per_word = np.bincount(word[own[link_a]], minlength=len(words))
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(per_word))
+        self.links, self.times = np.append(self.links, number[place]), np.append(self.times, times)
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(n_pairs))
         self.measures = np.concatenate([self.measures, np.stack([n_a, n_b, n_groups, n_links], 1)])
         self.whole = np.append(self.whole, whole)
-        self.groups += self._written(lists_a, lists_b, group_a, group_b)
+        self.groups += self._written(a, b, group_a, group_b, n_a + n_b)
 
     @staticmethod
-    def _written(lists_a: list[list[int]], lists_b: list[list[int]], group_a: np.ndarray, group_b: np.ndarray) -> list[str]:
+    def _joined(ids: np.ndarray, tokens: list[bytes]) -> bytes:
+        return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+    def _link(self, a, b, group_a, group_b, count_a, count_b, word, n_words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Linked pairs in the order of words, how often each occurs, and how many each word has.
+
+        Groups of one token each give their pair at once. In others, equal tokens count once with their
+        number, so that long runs of one character stay short.
+        """
+        plain = (count_a == 1) & (count_b == 1)
+        one = a[plain[group_a]].astype(np.int64) << 32 | b[plain[group_b]]
+        left, right = ~plain[group_a], ~plain[group_b]
+        size = np.int64(max(len(self.bytes_a), len(self.bytes_b)))
+        keys_a, times_a = _tally(group_a[left] * size + a[left], np.ones(left.sum(), np.int64))
+        keys_b, times_b = _tally(group_b[right] * size + b[right], np.ones(right.sum(), np.int64))
+        own, distinct_b = keys_a // size, np.bincount(keys_b // size, minlength=len(plain))
+        partner = spread((np.cumsum(distinct_b) - distinct_b)[own], distinct_b[own])
+        link = np.repeat(np.arange(len(keys_a)), distinct_b[own])
+        pairs = np.append(one, (keys_a[link] % size) << 32 | keys_b[partner] % size)
+        times = np.append(np.ones(len(one), np.int64), times_a[link] * times_b[partner])
+        owner = np.append(word[plain], word[own[link]])
+        order = np.argsort(owner, kind="stable")
+        return pairs[order], times[order], np.bincount(owner, minlength=n_words)
+
+    def _written(self, a, b, group_a, group_b, lengths) -> list[str]:
         """Each word's groups as ``a1,a2|b1;a3|b2,b3``."""
-        starts_a, starts_b = (np.diff(group, prepend=-1) != 0 for group in (group_a, group_b))
-        cells_a = np.array([",", ";"])[starts_a.astype(int)].tolist()
-        cells_b = np.array([",", "|"])[starts_b.astype(int)].tolist()
-        text_a = [mark + str(id) for mark, id in zip(cells_a, chain.from_iterable(lists_a))]
-        text_b = [mark + str(id) for mark, id in zip(cells_b, chain.from_iterable(lists_b))]
+        size = max(len(self.bytes_a), len(self.bytes_b))
+        cells = np.concatenate([a + size * (np.diff(group_a, prepend=-1) != 0), b + size * (2 + (np.diff(group_b, prepend=-1) != 0))])
         order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
-        both = text_a + text_b
-        ordered = [both[k] for k in order.tolist()]
-        ends = np.cumsum([len(a) + len(b) for a, b in zip(lists_a, lists_b)]).tolist()
+        if not self._cells:
+            self._cells = [mark + str(id) for mark in ",;,|" for id in range(size)]
+        ordered = [*map(self._cells.__getitem__, cells[order].tolist())]
+        ends = np.cumsum(lengths).tolist()
         return ["".join(ordered[start:end])[1:] for start, end in zip([0, *ends], ends)]
 
 
@@ -198,7 +207,7 @@ def _align_chunk(aligner: WordAligner, texts: list[str]) -> dict:
     used, times = _tally(doc * size + words, np.ones(len(words), np.int64))
     word = used % size
     count = np.diff(aligner.starts)[word]
-    at = _spread(aligner.starts[word], count)
+    at = spread(aligner.starts[word], count)
     size_pairs = np.int64(max(1, len(aligner.pairs)))
     held, weight = _tally(np.repeat(used // size, count) * size_pairs + aligner.links[at], np.repeat(times, count) * aligner.times[at])
     in_docs = np.bincount(held % size_pairs, minlength=len(aligner.pairs))
@@ -209,12 +218,10 @@ def _align_chunk(aligner: WordAligner, texts: list[str]) -> dict:
     order = np.argsort(~plain, kind="stable")
     place = np.zeros(len(aligner.pairs), np.int32)
     place[present[order]] = np.arange(len(present), dtype=np.int32)
-    vector = np.zeros(len(aligner.bytes_a), np.int64)
-    vector[a[plain]] = in_docs[present[plain]]
     return {"measures": measures.astype("<i8").tobytes(), "digests": digests,
             "n_distinct": np.bincount(held // size_pairs, minlength=len(texts)).astype("<i4").tobytes(),
             "held": place[held % size_pairs].astype("<i4").tobytes(), "times": weight.astype("<i8").tobytes(),
-            "plain": a[plain].astype("<i4").tobytes(), "plain_documents": vector,
+            "plain": a[plain].astype("<i4").tobytes(), "plain_documents": in_docs[present[plain]].astype("<i8").tobytes(),
             "pairs": aligner.pairs[present[~plain]], "pair_documents": in_docs[present[~plain]]}
 
 
@@ -230,12 +237,14 @@ class Alignment:
     def __init__(self, docs: DataFrame, tokenizer_a: str, tokenizer_b: str, id: str = "doc_id", text: str = "text"):
         spark = docs.sparkSession
         with open(tokenizer_a, encoding="utf-8") as a, open(tokenizer_b, "rb") as b:
-            files = spark.sparkContext.broadcast((a.read(), b.read()))
+            read = (a.read(), b.read())
+        files = spark.sparkContext.broadcast(read)
+        self._size = max(Tokenizer.from_str(read[0]).get_vocab().values()) + 1
         self._id, self._kind = id, docs.schema[id].dataType
         self._scratch = Scratch(spark, "alignment")
         schema = (StructType().add("chunk", LongType()).add("ids", ArrayType(self._kind)).add("measures", BinaryType())
                   .add("digests", ArrayType(StringType())).add("n_distinct", BinaryType()).add("held", BinaryType())
-                  .add("times", BinaryType()).add("plain", BinaryType()).add("plain_documents", ArrayType(LongType()))
+                  .add("times", BinaryType()).add("plain", BinaryType()).add("plain_documents", BinaryType())
                   .add("pairs", ArrayType(LongType())).add("pair_documents", ArrayType(LongType())))
 
         def chunks(batches):
@@ -244,7 +253,7 @@ class Alignment:
 
             def chunk(kind: pa.DataType) -> pa.RecordBatch:
                 found = {"chunk": number, "ids": ids} | _align_chunk(aligner, texts)
-                kinds = [pa.int64(), pa.list_(kind), pa.binary(), pa.list_(pa.string()), *[pa.binary()] * 4, *[pa.list_(pa.int64())] * 3]
+                kinds = [pa.int64(), pa.list_(kind), pa.binary(), pa.list_(pa.string()), *[pa.binary()] * 5, *[pa.list_(pa.int64())] * 2]
                 return pa.RecordBatch.from_arrays([pa.array([found[name]], kind) for name, kind in zip(schema.names, kinds)], schema.names)
 
             for batch in batches:
@@ -268,26 +277,23 @@ class Alignment:
 
     def _plain_documents(self) -> np.ndarray:
         """Documents of each plain link by its first token: one vector as long as the vocabulary."""
+        size = self._size
 
         def add_up(batches):
-            total = None
+            total = np.zeros(size, np.int64)
             for batch in batches:
-                for vector in batch.column(0):
-                    found = vector.values.to_numpy()
-                    total = found if total is None else total + found
-            if total is not None:
-                held = np.flatnonzero(total)
-                yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["a_id", "documents"])
-
-        summed = self._chunks.select("plain_documents").mapInArrow(add_up, "a_id long, documents long")
+                for ids, documents in zip(batch["plain"], batch["plain_documents"]):
+                    total[np.frombuffer(ids.as_py(), "<i4")] += np.frombuffer(documents.as_py(), "<i8")
+            held = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["a_id", "documents"])
+
+        summed = self._chunks.select("plain", "plain_documents").mapInArrow(add_up, "a_id long, documents long")
         rows = summed.groupBy("a_id").agg(F.sum("documents").alias("documents")).toArrow()  # at most one row a vocabulary entry
         return self._vector(rows)
 
-    @staticmethod
-    def _vector(rows: pa.Table) -> np.ndarray:
-        ids = rows["a_id"].to_numpy()
-        vector = np.zeros(int(ids.max()) + 1 if len(ids) else 1, np.int64)
-        vector[ids] = rows["documents"].to_numpy()
+    def _vector(self, rows: pa.Table) -> np.ndarray:
+        vector = np.zeros(self._size, np.int64)
+        vector[rows["a_id"].to_numpy()] = rows["documents"].to_numpy()
         return vector
 
     def irregular_pairs(self) -> DataFrame:
@@ -302,8 +308,6 @@ class Alignment:
         """
         plain = self._plain_documents()
         best = self._vector(self._pairs.groupBy("a_id").agg(F.max("documents").alias("documents")).toArrow())  # as above
-        size = max(len(plain), len(best))
-        plain, best = (np.append(vector, np.zeros(size - len(vector), np.int64)) for vector in (plain, best))
         vectors = self._chunks.sparkSession.sparkContext.broadcast((plain, np.maximum(plain, best)))
         asked = (self._chunks.select(F.col("chunk").alias("asked_by"), F.posexplode("pairs").alias("at", "pair"))
                  .withColumns({"a_id": F.shiftright("pair", 32).cast("int"), "b_id": F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int")}))
