@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stri
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from billtide.llm.words import LETTER, PUNCTUATION, WORDS, WordNumbers, encode_words, spread
+from billtide.llm.words import LETTER, PUNCTUATION, WORDS, WordNumbers, byte_level_tokens, encode_words, spread
 from billtide.session import Scratch
 
 SPACE = "▁"
@@ -33,13 +33,6 @@ REMEMBERED_WORDS = 300_000
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
-def byte_level_alphabet() -> dict[str, int]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(printable)]
-    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 def _tally(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order and the sum of the weights of each."""
     order = np.argsort(keys, kind="stable")
@@ -64,11 +57,7 @@ class WordAligner:
         self._a.no_padding()
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_proto=model_b)
-        alphabet = byte_level_alphabet()
-        entries = self._a.get_vocab()
-        self.bytes_a = [b""] * (max(entries.values()) + 1)
-        for entry, id in entries.items():
-            self.bytes_a[id] = bytes(map(alphabet.__getitem__, entry)) if alphabet.keys() >= set(entry) else entry.encode()
+        self.bytes_a = byte_level_tokens(self._a.get_vocab())
         pieces = [self._b.id_to_piece(k) for k in range(self._b.get_piece_size())]
         self.bytes_b = [bytes([int(code[1], 16)]) if (code := BYTE_PIECE.fullmatch(piece)) else piece.replace(SPACE, " ").encode()
                         for piece in pieces]

@@ -9,21 +9,24 @@ that Spark can write to takes, and which appear only when a write has succeeded.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 from tokenizers import Tokenizer
 
-from billtide.llm.pieces import BYTE_LEVEL_PATTERN, PieceEncoder, has_unassigned
+from billtide.llm.pieces import has_unassigned
+from billtide.llm.words import WordIds, byte_level_tokens
 
 BLOCK_TOKENS = 1 << 20
+REMEMBERED_WORDS = 500_000
+#: Small enough for arrays to reuse the memory of earlier ones.
+CHARACTERS_AT_ONCE = 1 << 18
 #: Byte lengths of the four numbers that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 LOW_BYTES = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
@@ -54,34 +57,39 @@ def unpack_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 class LibraryEncoder:
-    """Encodes texts with the tokenizers library, asking it once for each piece that texts share."""
+    """Encodes texts with the tokenizers library, asking it once for each word that texts share."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         cut = self._tokenizer.pre_tokenizer
-        self._by_piece = (type(cut).__name__ == "ByteLevel" and not cut.add_prefix_space
-                          and self._tokenizer.normalizer is None)
+        self._by_word = (type(cut).__name__ == "ByteLevel" and not cut.add_prefix_space
+                         and self._tokenizer.normalizer is None)
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._pieces = PieceEncoder(regex.compile(BYTE_LEVEL_PATTERN).findall, self._library, remembered=700_000)
-
-    def _library(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [text.ids for text in found]
-        packed = np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
-        ends = np.cumsum([0, *map(len, ids)]) * 4
-        return [packed[a:b] for a, b in pairwise(ends.tolist())]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        self._words = WordIds(self._library, byte_level_tokens(self._tokenizer.get_vocab()) if self._by_word else [], REMEMBERED_WORDS)
+
+    def _library(self, texts: list[str]) -> list[list[int]]:
+        return [text.ids for text in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text; texts are taken together until they fill ``CHARACTERS_AT_ONCE``."""
+        waiting, length = [], 0
+        for text in texts:
+            waiting.append(text)
+            length += len(text)
+            if length >= CHARACTERS_AT_ONCE:
+                yield from self._together(waiting)
+                waiting, length = [], 0
+        yield from self._together(waiting)
+
+    def _together(self, texts: list[str]) -> list[np.ndarray]:
         whole = [k for k, text in enumerate(texts)
-                 if not self._by_piece or any(s in text for s in self._special) or has_unassigned(text)]
+                 if not self._by_word or any(s in text for s in self._special) or has_unassigned(text)]
         apart = set(whole)
-        lists = self._pieces.encode(["" if k in apart else text for k, text in enumerate(texts)])
-        ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
-        out = [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
+        out = self._words.encode(["" if k in apart else text for k, text in enumerate(texts)])
         for k, ids in zip(whole, self._library([texts[k] for k in whole])):
-            out[k] = np.frombuffer(ids, np.int32)
+            out[k] = np.array(ids, np.int32)
         return out
 
 

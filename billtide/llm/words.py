@@ -9,6 +9,8 @@ from itertools import chain, islice
 
 import numpy as np
 
+from billtide.llm.pieces import CHARACTERS_AT_ONCE, sections
+
 #: ASCII punctuation but the apostrophe, which byte-level vocabularies join to letters behind it.
 PUNCTUATION = r"!-&(-/:-@\[-`{-~"
 #: Letters; the numerals among ``\w`` that vocabularies join to punctuation are left out.
@@ -19,6 +21,22 @@ WORDS = re.compile(rf" {LETTER}++(?=[{PUNCTUATION} \n]|\Z)|[{PUNCTUATION}]++(?=[
 JOINED_WORDS = 256
 
 
+def byte_level_alphabet() -> dict[str, int]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in set(printable)]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+def byte_level_tokens(vocabulary: dict[str, int]) -> list[bytes]:
+    """The bytes of every id; added tokens, which have other characters, stand for their own text."""
+    alphabet = byte_level_alphabet()
+    tokens = [b""] * (max(vocabulary.values(), default=-1) + 1)
+    for entry, id in vocabulary.items():
+        tokens[id] = bytes(map(alphabet.__getitem__, entry)) if alphabet.keys() >= set(entry) else entry.encode()
+    return tokens
+
+
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The indices ``starts[k] .. starts[k] + counts[k] - 1`` of all k, one after another."""
     ends = np.cumsum(counts)
@@ -37,14 +55,19 @@ class WordNumbers:
         return len(self._index)
 
     def number(self, text: str) -> np.ndarray:
+        if len(text) > CHARACTERS_AT_ONCE and self._find == WORDS.findall:
+            return np.concatenate([self._numbers(part) for part in sections(text)])
+        return self._numbers(text)
+
+    def _numbers(self, text: str) -> np.ndarray:
         words = self._find(text)
         return np.fromiter(map(self._index.__getitem__, words), np.int32, len(words))
 
     def new(self) -> list[str]:
         """The words numbered since the last call."""
-        found = [*islice(self._index, self._seen, None)]
+        found = [*islice(reversed(self._index), len(self._index) - self._seen)]
         self._seen = len(self._index)
-        return found
+        return found[::-1]
 
 
 def encode_words(words: list[str], encode: Callable[[list[str]], list[list[int]]], alone: Callable[[list[str]], list[list[int]]],
@@ -78,3 +101,50 @@ def encode_words(words: list[str], encode: Callable[[list[str]], list[list[int]]
     place = np.empty(len(words), np.int64)
     place[np.array(order + single, np.int64)] = np.arange(len(words))
     return flat[spread(starts[place], counts[place])], counts[place]
+
+
+class Growing:
+    """An array that is appended to without copying it each time."""
+
+    def __init__(self, kind: type):
+        self._space, self._size = np.zeros(1 << 16, kind), 0
+
+    def append(self, values: np.ndarray) -> None:
+        end = self._size + len(values)
+        if end > len(self._space):
+            self._space = np.concatenate([self._space[:self._size], np.zeros(max(end, len(self._space)), self._space.dtype)])
+        self._space[self._size:end] = values
+        self._size = end
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        return self._space[at]
+
+
+class WordIds:
+    """The ids of texts, with every word encoded once; beyond ``remembered`` words it starts over."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes], remembered: int):
+        self._encode, self._tokens, self._remembered = encode, tokens, remembered
+        self._clear()
+
+    def _clear(self) -> None:
+        self._numbers = WordNumbers()
+        self._ids, self._starts, self._counts = Growing(np.int32), Growing(np.int64), Growing(np.int64)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self._numbers) > self._remembered:
+            self._clear()
+        numbered = [self._numbers.number(text) for text in texts]
+        if new := self._numbers.new():
+            ids, counts = encode_words(new, self._encode, self._encode, self._tokens)
+            self._starts.append(len(self._ids) + np.cumsum(counts) - counts)
+            self._counts.append(counts)
+            self._ids.append(ids)
+        words = np.concatenate(numbered) if numbered else np.zeros(0, np.int32)
+        counts = self._counts[words]
+        flat = self._ids[spread(self._starts[words], counts)]
+        ends = np.append(0, np.cumsum(counts))[np.cumsum([*map(len, numbered)], dtype=np.int64)].tolist()
+        return [flat[start:end] for start, end in zip([0, *ends], ends)]
