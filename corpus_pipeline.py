@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtide.llm import bpe, mixing, passages, quality, simhash
-from billtide.session import scratch_path
+from billtide.session import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the current quality policy keeps."""
-    return quality.apply_policy(quality.quality_ledger(docs), "2024-2").where("kept").select(*docs.columns)
+    ledger = quality.quality_ledger(docs.select(F.struct("*").alias("row"), "text"))
+    return quality.apply_policy(ledger, "2024-2").where("kept").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,10 +52,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``; each result is written to shared storage and reread."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for _, stage in STAGES:
-        path = scratch_path(spark, "corpus-stage")
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+    """Apply all stages to the documents of ``folder``; each result is written to shared storage and reread.
+
+    A stage's files are removed once the next stage has written its own; those of the last stay.
+    """
+    docs, before = spark.read.parquet(f"{folder}/documents.parquet"), None
+    for name, stage in STAGES:
+        written = Scratch(spark, f"corpus-{name.replace(' ', '-')}")
+        docs = written.store(stage(spark, docs, folder))
+        if before is not None:
+            before.remove()
+        before = written
     return docs
