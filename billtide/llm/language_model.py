@@ -128,7 +128,7 @@ class CorpusCounts:
             return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int32(), pa.int64(), pa.binary(), pa.binary()])],
                             asked.names)
 
-        answered = (StructType().add("part", IntegerType()).add("chunk", LongType()).add("counts", BinaryType())
+        answered = (StructType().add("part", IntegerType()).add("chunk", LongType()).add("wide", BooleanType()).add("counts", BinaryType())
                     .add("n_tokens", LongType()).add("n_distinct", LongType()))
 
         def answer(table: pa.Table) -> pa.Table:
@@ -140,11 +140,12 @@ class CorpusCounts:
             group[order] = np.cumsum(new) - 1
             counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["counts"]])
             total = np.bincount(group, weights=counts, minlength=1)
-            found = np.minimum(total[group], 2**32 - 1).astype(np.uint32)
+            wide = bool(total.max() >= 2**32)
+            found = total[group].astype(np.uint64 if wide else np.uint32)
             cuts = np.cumsum([0, *map(len, hashes)])
             words = table["part"][0].as_py() < shards
             once = [0] * (table.num_rows - 1)
-            return pa.table([table["part"], table["chunk"], pa.array([found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            return pa.table([table["part"], table["chunk"], pa.array([wide] * table.num_rows), pa.array([found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
                              pa.array([int(total.sum()) if words else 0, *once]),
                              pa.array([int((total > 0).sum()) if words else 0, *once])], answered.names)
 
@@ -157,7 +158,7 @@ class CorpusCounts:
 
     def per_chunk(self, use, schema: StructType, only: Column | None = None) -> DataFrame:
         """``use(table, sizes, word, context, pair)`` for each chunk, with the counts of every token."""
-        docs, answers = self.docs, self.answers.select("chunk", "part", "counts")
+        docs, answers = self.docs, self.answers.select("chunk", "part", "wide", "counts")
         if only is not None:
             docs, answers = docs.where(only), answers.where(F.col("chunk") % 2 == 1)
         starts = self.n_texts
@@ -167,7 +168,8 @@ class CorpusCounts:
                 return schema_table([[] for _ in schema.names])
             words, before, pairs, sizes = _grams(_text(table))
             answers = answers.sort_by("part")
-            counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.uint32)
+            counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64 if wide else np.uint32)
+                                     for x, wide in zip(answers["counts"], answers["wide"].to_pylist())])
             distinct_words, distinct_pairs = np.unique(words), np.unique(pairs)
             word = counts[np.searchsorted(distinct_words, words)].astype(np.float64)
             pair = counts[len(distinct_words) + np.searchsorted(distinct_pairs, pairs)].astype(np.float64)

@@ -98,7 +98,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
             .drop("_mix_plan"))
 
 
-def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` as :func:`plan_mix` mixes them: each row as often as it is taken, columns unchanged."""
-    planned = plan_mix(docs, **options)
-    return planned.withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))).select(*docs.columns)
+def mix_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+    """``docs`` as :func:`plan_mix` mixes them: each row as often as it is taken, all columns unchanged."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(id).alias("doc_id"), F.col(text).alias("text"), F.col(source).alias("source"))
+    planned = plan_mix(rows, **options)
+    return planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))).select("row.*")

@@ -19,13 +19,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality measurements of every document, its failure bits, and whether the current policy keeps it."""
+    """Quality measurements of every document, its failure bits, and whether the base rules and the current policy keep it."""
     ledger = quality.quality_ledger(_table(spark, folder, "documents").select("doc_id", "text"))
-    base = quality.rule_mask(quality.POLICIES["base"])
+    base_failed = F.col("quality.failed").bitwiseAND(quality.rule_mask(quality.POLICIES["base"])) != 0
     return quality.apply_policy(ledger, "2024-2").select(
         "doc_id",
         *[f"quality.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-        (F.col("quality.failed").bitwiseAND(base) != 0).alias("base_failed"), "kept",
+        base_failed.alias("base_failed"), (F.col("kept") & ~base_failed).alias("kept"),
         F.col("quality.failed").alias("failed_rules"))
 
 
