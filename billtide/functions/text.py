@@ -8,4 +8,4 @@ from pyspark.sql import functions as F
 
 def strip_cr(value: Column) -> Column:
     """Remove one trailing carriage return, left by files with CRLF line endings."""
-    return F.regexp_replace(value, "\r$", "")
+    return F.regexp_replace(value, r"\r\z", "")

@@ -190,8 +190,8 @@ def cast_costs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _plan(spark: SparkSession, folder: str, existing=None):
-    from billtide.plans.load import plan_load
-    return plan_load(_lines(spark, folder), existing if existing is not None else read_star(spark, folder))
+    from billtide.plans.load import LoadPlan
+    return LoadPlan(_lines(spark, folder), existing if existing is not None else read_star(spark, folder))
 
 
 def _merge(spark: SparkSession, folder: str, dim: str, path: str | None) -> DataFrame:
@@ -221,13 +221,11 @@ def assign_cost_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
-    from billtide.plans.exports import rejects_with_prefix
-    return rejects_with_prefix(_plan(spark, folder), "missing_")
+    return _plan(spark, folder).missing_values
 
 
 def check_references(spark: SparkSession, folder: str) -> DataFrame:
-    from billtide.plans.exports import rejects_with_prefix
-    return rejects_with_prefix(_plan(spark, folder), "unknown_")
+    return _plan(spark, folder).unknown_references
 
 
 def export_file_summary(spark: SparkSession, folder: str) -> DataFrame:

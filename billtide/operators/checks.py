@@ -35,23 +35,29 @@ def check_required(df: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     return marked.where(F.col("__reason").isNull()).drop("__reason"), rejects
 
 
-def check_references(facts: DataFrame, known: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+def check_references(facts: DataFrame, known: dict[str, DataFrame], in_file_order: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split facts into ``(passing, rejects)``: each non-NULL foreign key must be known.
 
-    ``known`` maps 'project', 'service' and 'sku' to DataFrames of their ids.
-    The distinct keys of the batch are checked against the dimensions first, so
-    only the (normally empty) set of unknown keys is joined back to the facts.
+    ``known`` maps 'project', 'service' and 'sku' to DataFrames of their ids. With ``in_file_order`` they also
+    have ``known_from``, the file that first names the id (NULL: known before), and facts of earlier files
+    don't know it yet. The distinct keys of the batch are checked against the dimensions first, so only the
+    (normally empty) set of unknown keys is joined back to the facts.
     """
-    used = facts.select(F.inline(F.array(*[F.struct(F.lit(key).alias("key"), F.col(key).alias("id"))
-                                           for key, _ in REFERENCES]))).where("id IS NOT NULL").distinct()
-    ids = [known[dim].select(F.lit(key).alias("key"), F.col(key).alias("id")) for key, dim in REFERENCES]
-    unknown = broadcast_if_small(materialize(
-        used.join(ids[0].unionByName(ids[1]).unionByName(ids[2]), ["key", "id"], "left_anti")))
+    place = ["source_file"] if in_file_order else []
+    used = facts.select(*place, F.inline(F.array(*[F.struct(F.lit(key).alias("key"), F.col(key).alias("id"))
+                                                   for key, _ in REFERENCES]))).where("id IS NOT NULL").distinct()
+    start = ["known_from"] if in_file_order else []
+    ids = [known[dim].select(F.lit(key).alias("known_key"), F.col(key).alias("known_id"), *start) for key, dim in REFERENCES]
+    ids = ids[0].unionByName(ids[1]).unionByName(ids[2])
+    found = (F.col("key") == F.col("known_key")) & (F.col("id") == F.col("known_id"))
+    if in_file_order:
+        found &= F.col("known_from").isNull() | (F.col("known_from") <= F.col("source_file"))
+    unknown = broadcast_if_small(materialize(used.join(ids, found, "left_anti")))
     marked, reasons = facts, []
     for key, _ in REFERENCES:
         flag = f"__unknown_{key}"
-        missing = unknown.where(F.col("key") == key).select(F.col("id").alias(key), F.lit(True).alias(flag))
-        marked = marked.join(missing, key, "left")
+        missing = unknown.where(F.col("key") == key).select(*place, F.col("id").alias(key), F.lit(True).alias(flag))
+        marked = marked.join(missing, [*place, key], "left")
         reasons.append(F.when(F.col(flag), F.lit(f"unknown_{key}")))
     marked = marked.withColumn("__reason", F.coalesce(*reasons)).select(*facts.columns, "__reason")
     rejects = marked.where(F.col("__reason").isNotNull()).select(

@@ -6,6 +6,8 @@ caller appends them. Existing rows are never rewritten.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
 from typing import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -47,18 +49,27 @@ def has_full_key(df: DataFrame, key: Sequence[str] = NATURAL_KEY):
     return cond
 
 
-def merge_costs(existing: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_costs(existing: DataFrame | Callable[[date, date], DataFrame], incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split incoming facts into ``(appended, duplicates)``.
 
     A fact whose natural key is complete is a duplicate when an existing fact, or
     an earlier incoming one (by source_file, line_no), has the same key. Facts with
     a NULL key part never conflict and bypass the key shuffle entirely.
+
+    ``existing`` holds facts, or gives those whose usage starts in a range of dates. Only facts within the
+    range of the incoming keys are read, and the range reaches the scan.
     """
     keyed = incoming.where(has_full_key(incoming))
     free = incoming.where(~has_full_key(incoming))
     batch_keys = materialize(keyed.groupBy(*NATURAL_KEY).agg(F.min(F.struct("source_file", "line_no")).alias("__first")))
+    first, last = batch_keys.agg(F.min("usage_start_date"), F.max("usage_start_date")).first()
+    if first is None:
+        return free, keyed
+    if callable(existing):
+        existing = existing(first, last)
     # Existing facts are looked up by the keys of the batch, so few of them are shuffled.
-    existing_keys = (existing.where(has_full_key(existing)).select(*NATURAL_KEY)
+    existing_keys = (existing.where(has_full_key(existing) & F.col("usage_start_date").between(F.lit(first), F.lit(last)))
+                     .select(*NATURAL_KEY)
                      .join(broadcast_if_small(batch_keys.select(*NATURAL_KEY)), NATURAL_KEY, "left_semi")
                      .distinct().withColumn("__exists", F.lit(True)))
     batch_keys = batch_keys.join(existing_keys, NATURAL_KEY, "left")

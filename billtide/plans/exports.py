@@ -8,6 +8,8 @@ given warehouse.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,25 +40,23 @@ def write_merged_dimension(lines: DataFrame, existing: Warehouse, dim: str, path
     Only the dimension's own rows are extracted; facts are neither typed nor checked.
     """
     table = getattr(existing, dim)
-    added, _ = new_dimension_rows(cleaned_rows(lines, materialize(file_facts(lines))), table, dim)
+    added = new_dimension_rows(cleaned_rows(lines, materialize(file_facts(lines))), table, dim)
     table.unionByName(added.select(*table.columns)).write.parquet(path)
     return lines.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def write_merged_costs(plan: LoadPlan, path: str) -> DataFrame:
-    """Append the load's facts to ``<path>/cost`` and the skipped ones to ``<path>/rejects``; returns the facts."""
-    facts = plan.cost.select("source_file", "line_no", *TYPED_COST_COLUMNS)
-    plan.cost.write.mode("append").parquet(f"{path}/cost")
-    plan.rejects.where("reject_reason = 'duplicate_key'").write.mode("append").parquet(f"{path}/rejects")
-    return facts.sparkSession.read.schema(plan.cost.schema).parquet(f"{path}/cost").select(*facts.columns)
-
+    """Write the load's facts to a new folder in ``<path>/cost`` and the skipped ones to one in ``<path>/rejects``.
 
-def rejects_with_prefix(plan: LoadPlan, prefix: str) -> DataFrame:
-    return plan.rejects.where(F.col("reject_reason").startswith(prefix))
+    Returns the facts written by this call.
+    """
+    name = f"merge_id={uuid.uuid4().hex[:12]}"
+    plan.cost.write.parquet(f"{path}/cost/{name}")
+    plan.duplicates.write.parquet(f"{path}/rejects/{name}")
+    return plan.cost.sparkSession.read.schema(plan.cost.schema).parquet(f"{path}/cost/{name}").select("source_file", "line_no", *TYPED_COST_COLUMNS)
 
 
-__all__ = ["cleaned", "file_facts", "parsed_then", "rejects_with_prefix", "stamped", "write_merged_costs",
-           "write_merged_dimension"]
+__all__ = ["cleaned", "file_facts", "parsed_then", "stamped", "write_merged_costs", "write_merged_dimension"]
 
 EXPORT_INVOICE_DATES_SQL = r"""
 with hits as (select source_file, line_no, value from export_line

@@ -1,4 +1,4 @@
-"""Load billing exports into the warehouse: rebuild, append, restartable append.
+"""Load billing exports into the warehouse: rebuild, append, restartable append, refresh.
 
 All files of a load are processed at once as Spark jobs: per-file facts (header
 line, invoice date) come from one aggregate over the lines; the cleaned rows are
@@ -10,25 +10,32 @@ of the whole batch, de-duplicated on their natural key and given ids.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
+from datetime import date
+from functools import cached_property, reduce
 from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billtide.functions import strict_date, strip_cr
 from billtide.operators import ingest
 from billtide.operators.checks import REQUIRED, check_references, check_required, missing_reason
+from billtide.operators.joins import broadcast_if_small
 from billtide.operators.merge import assign_cost_ids, merge_costs, merge_dimension
 from billtide.schema import REJECTS_SCHEMA, TYPED_COST_COLUMNS, Warehouse
 from billtide.session import Scratch, materialize
 from billtide.sources.exports import scan_exports
 from billtide.sources.warehouse import (
+    commit_loads,
     committed_files,
+    describe_loads,
+    facts_of_usage,
+    last_cost_id,
     next_load_id,
     open_warehouse,
+    read_stored_table,
     write_load,
+    write_tables,
 )
 
 LOADED_FACT_COLUMNS = ["source_file", "line_no", "cost_id", *TYPED_COST_COLUMNS]
@@ -40,27 +47,6 @@ DIMENSION_ATTRIBUTES = {
 }
 
 
-@dataclass
-class LoadPlan:
-    """Everything one load adds, before it is written.
-
-    ``files``: one row per source file with ``header_line``, ``invoice_date``,
-    ``data_lines`` and ``status`` ('ok', 'no_header' or 'no_invoice_date').
-    ``project``/``service``/``sku``: new dimension rows with their ``source_file``.
-    ``cost``: appended facts with ``source_file``, ``line_no`` and ``cost_id``.
-    ``rejects``: every rejected file, line and dimension row, one reason each.
-    ``extracted``: per-file count of fact rows that reached the type conversion.
-    """
-
-    files: DataFrame
-    project: DataFrame
-    service: DataFrame
-    sku: DataFrame
-    cost: DataFrame
-    rejects: DataFrame
-    extracted: DataFrame
-
-
 def file_facts(lines: DataFrame, preamble_lines: int = ingest.PREAMBLE_LINES) -> DataFrame:
     """Per file, in one pass over its lines: header line, invoice date and status."""
     date_hit = (F.col("line_no") <= preamble_lines) & F.col("value").rlike(ingest.INVOICE_DATE_PATTERN)
@@ -95,59 +81,121 @@ def _rejects(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in REJECTS_SCHEMA.fields])
 
 
-def new_dimension_rows(rows: DataFrame, existing: DataFrame, dim: str) -> tuple[DataFrame, DataFrame]:
-    """``(added, rejects)`` of merging the dimension's rows in cleaned export rows into ``existing``."""
+def incoming_dimension_rows(rows: DataFrame, dim: str) -> tuple[DataFrame, DataFrame]:
+    """The dimension's rows in cleaned export rows, split into ``(passing, rejects)`` by the values they must have."""
     extract = {"project": ingest.extract_projects, "service": ingest.extract_services, "sku": ingest.extract_skus}
-    key, attrs = DIMENSION_ATTRIBUTES[dim]
-    passing, missing = check_required(extract[dim](rows, with_line=True), dim)
-    return merge_dimension(existing, passing, key, attrs), _rejects(missing)
+    return check_required(extract[dim](rows, with_line=True), dim)
 
 
-def plan_load(lines: DataFrame, existing: Warehouse, store: Callable[[DataFrame], DataFrame] = materialize) -> LoadPlan:
-    """Work out what loading ``lines`` adds to ``existing``, without writing to the warehouse.
+def new_dimension_rows(rows: DataFrame, existing: DataFrame, dim: str) -> DataFrame:
+    """What merging the dimension's rows in cleaned export rows adds to ``existing``."""
+    key, attributes = DIMENSION_ATTRIBUTES[dim]
+    return merge_dimension(existing, incoming_dimension_rows(rows, dim)[0], key, attributes)
 
-    Cleaned rows, typed facts and new dimension rows are kept by ``store``, so that each is computed once.
+
+class LoadPlan:
+    """What loading ``lines`` adds to ``existing``; nothing is written to the warehouse.
+
+    Each part is worked out when it is first asked for, so a single step runs only what it needs. Parts that
+    others share are kept by ``store``. ``facts`` gives the existing facts whose usage starts in a range of
+    dates, and ``last_cost_id`` the largest id in use; by default both are looked up in ``existing.cost``.
+    With ``in_file_order``, facts know only the ids that their own and earlier files name.
     """
-    files = store(file_facts(lines))
-    rows = store(cleaned_rows(lines, files))
-    rejects = [_rejects(files.where(F.col("status") != "ok").select(
-        "source_file", F.lit(None).cast("bigint").alias("line_no"), F.lit("file").alias("target"),
-        F.col("status").alias("reject_reason")))]
-
-    new_dims, known = {}, {}
-    for dim, (key, _) in DIMENSION_ATTRIBUTES.items():
-        added, missing = new_dimension_rows(rows, getattr(existing, dim), dim)
-        new_dims[dim] = store(added)
-        rejects.append(missing)
-        known[dim] = getattr(existing, dim).select(key).unionByName(new_dims[dim].select(key))
-
-    typed = ingest.cast_costs(ingest.stamp_invoice_date(ingest.extract_costs(rows), files.where(F.col("status") == "ok")))
-    typed = store(typed.withColumn("reject_reason", F.coalesce("reject_reason", missing_reason(REQUIRED["cost"]))))
-    extracted = typed.groupBy("source_file").agg(F.count(F.lit(1)).alias("extracted"))
-    rejects.append(_rejects(typed.where(F.col("reject_reason").isNotNull()).select(
-        "source_file", "line_no", F.lit("cost").alias("target"), "reject_reason")))
-    passing, unknown = check_references(typed.where(F.col("reject_reason").isNull()).drop("reject_reason"), known)
-    rejects.append(_rejects(unknown))
-    appended, duplicates = merge_costs(existing.cost, passing)
-    rejects.append(_rejects(duplicates.select(
-        "source_file", "line_no", F.lit("cost").alias("target"), F.lit("duplicate_key").alias("reject_reason"))))
-    start = existing.cost.agg(F.max("cost_id")).first()[0] or 0
-    facts = assign_cost_ids(appended, start).select(*LOADED_FACT_COLUMNS)
-    return LoadPlan(files=files, project=new_dims["project"], service=new_dims["service"], sku=new_dims["sku"],
-                    cost=facts, rejects=reduce(DataFrame.unionByName, rejects), extracted=extracted)
-
-
-def _stored(plan: LoadPlan) -> dict[str, DataFrame]:
-    return {"project": plan.project, "service": plan.service, "sku": plan.sku,
-            "cost": plan.cost, "rejects": plan.rejects}
-
-
-def _only(df: DataFrame, files: DataFrame) -> DataFrame:
-    return df.join(F.broadcast(files.select("source_file")), "source_file", "left_semi")
+
+    def __init__(self, lines: DataFrame, existing: Warehouse, store: Callable[[DataFrame], DataFrame] = materialize,
+                 facts: Optional[Callable[[date, date], DataFrame]] = None, last_cost_id: Optional[int] = None,
+                 in_file_order: bool = False):
+        self._lines, self._existing, self._store = lines, existing, store
+        self._facts, self._last_cost_id, self._in_file_order = facts or existing.cost, last_cost_id, in_file_order
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """One row per source file with ``header_line, invoice_date, data_lines, status``; see :func:`file_facts`."""
+        return self._store(file_facts(self._lines))
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        return self._store(cleaned_rows(self._lines, self.files))
+
+    def _incoming(self, dim: str) -> tuple[DataFrame, DataFrame]:
+        return incoming_dimension_rows(self._rows, dim)
+
+    def _added(self, dim: str) -> DataFrame:
+        key, attributes = DIMENSION_ATTRIBUTES[dim]
+        return self._store(merge_dimension(getattr(self._existing, dim), self._incoming(dim)[0], key, attributes))
+
+    @cached_property
+    def project(self) -> DataFrame:
+        """New project rows with the ``source_file`` that first names them; so for services and SKUs."""
+        return self._added("project")
+
+    @cached_property
+    def service(self) -> DataFrame:
+        return self._added("service")
+
+    @cached_property
+    def sku(self) -> DataFrame:
+        return self._added("sku")
+
+    @cached_property
+    def _typed(self) -> DataFrame:
+        stamped = ingest.stamp_invoice_date(ingest.extract_costs(self._rows), self.files.where(F.col("status") == "ok"))
+        reason = F.coalesce("reject_reason", missing_reason(REQUIRED["cost"]))
+        return self._store(ingest.cast_costs(stamped).withColumn("reject_reason", reason))
+
+    @property
+    def extracted(self) -> DataFrame:
+        """Per file, the fact rows that reached the type conversion."""
+        return self._typed.groupBy("source_file").agg(F.count(F.lit(1)).alias("extracted"))
+
+    @cached_property
+    def _referenced(self) -> tuple[DataFrame, DataFrame]:
+        known = {}
+        for dim, (key, _) in DIMENSION_ATTRIBUTES.items():
+            before = getattr(self._existing, dim).select(key, F.lit(None).cast("string").alias("known_from"))
+            known[dim] = before.unionByName(getattr(self, dim).select(key, F.col("source_file").alias("known_from")))
+        return check_references(self._typed.where(F.col("reject_reason").isNull()).drop("reject_reason"), known, self._in_file_order)
+
+    @cached_property
+    def _merged(self) -> tuple[DataFrame, DataFrame]:
+        return merge_costs(self._facts, self._referenced[0])
+
+    @cached_property
+    def cost(self) -> DataFrame:
+        """Appended facts with ``source_file``, ``line_no`` and ``cost_id``."""
+        start = self._last_cost_id
+        if start is None:
+            start = self._existing.cost.agg(F.max("cost_id")).first()[0] or 0
+        return assign_cost_ids(self._merged[0], start).select(*LOADED_FACT_COLUMNS)
+
+    @property
+    def missing_values(self) -> DataFrame:
+        """Rejected dimension and fact rows that lack a required value."""
+        facts = self._typed.where(F.col("reject_reason").startswith("missing_")).withColumn("target", F.lit("cost"))
+        return reduce(DataFrame.unionByName, [_rejects(facts), *[_rejects(self._incoming(dim)[1]) for dim in DIMENSION_ATTRIBUTES]])
+
+    @property
+    def unknown_references(self) -> DataFrame:
+        """Rejected facts that name an unknown project, service or SKU."""
+        return _rejects(self._referenced[1])
+
+    @property
+    def duplicates(self) -> DataFrame:
+        """Facts skipped because their key is loaded already."""
+        return _rejects(self._merged[1].withColumns({"target": F.lit("cost"), "reject_reason": F.lit("duplicate_key")}))
+
+    @property
+    def rejects(self) -> DataFrame:
+        """Every rejected file, line and dimension row, one reason each."""
+        files = self.files.where(F.col("status") != "ok").select(
+            "source_file", F.lit(None).alias("line_no"), F.lit("file").alias("target"), F.col("status").alias("reject_reason"))
+        unreadable = self._typed.where(F.col("reject_reason").startswith("bad_")).withColumn("target", F.lit("cost"))
+        return reduce(DataFrame.unionByName, [_rejects(files), _rejects(unreadable), self.missing_values, self.unknown_references,
+                                              self.duplicates])
 
 
 def load_exports(spark: SparkSession, export_dir, root: str, mode: str = "rebuild",
-                 files_per_commit: Optional[int] = None) -> DataFrame:
+                 files_per_commit: Optional[int] = None, in_file_order: bool = False) -> DataFrame:
     """Load every export file in ``export_dir`` (a folder, or a list of files) into ``root``.
 
     ``mode``:
@@ -155,46 +203,57 @@ def load_exports(spark: SparkSession, export_dir, root: str, mode: str = "rebuil
     - 'rebuild': replace the warehouse with one built from this folder alone.
     - 'append': add to the committed warehouse; existing dimension rows win and
       existing fact keys count as loaded. The whole folder commits at once.
-    - 'restart': as 'append', but files commit in ``source_file`` order in groups
-      of ``files_per_commit`` (default 1), each group's rows together, and files
-      already committed are skipped, so a stopped run can be started again.
+    - 'restart': as 'append', but each file is a load of its own, and files already
+      committed are skipped, so a stopped run can be started again. All files are
+      written by one job and then committed in ``source_file`` order, in groups of
+      ``files_per_commit`` (default: all at once).
+    - 'refresh': as 'append', but the facts of every invoice date that a file covers
+      are replaced by those of the files. Facts of other dates are neither read nor
+      rewritten, so a corrected export can be loaded again, any number of times.
+
+    With ``in_file_order``, each file is loaded as if the later ones had not arrived:
+    its facts are rejected if only a later file names their project, service or SKU.
 
     Returns the facts appended by this call, with ``source_file``, ``line_no`` and
     ``cost_id``.
     """
-    if mode not in ("rebuild", "append", "restart"):
+    if mode not in ("rebuild", "append", "restart", "refresh"):
         raise ValueError(f"unknown load mode {mode!r}")
     lines = scan_exports(spark, export_dir)
-    existing = Warehouse.empty(spark) if mode == "rebuild" else open_warehouse(spark, root)
     if mode == "restart":
         lines = lines.join(F.broadcast(materialize(committed_files(spark, root))), "source_file", "left_anti")
     scratch = Scratch(spark, "load")
-    plan = plan_load(lines, existing, scratch.store)
+    if mode == "rebuild":
+        plan = LoadPlan(lines, Warehouse.empty(spark), scratch.store, last_cost_id=0, in_file_order=in_file_order)
+    else:
+        def facts(first: date, last: date) -> DataFrame:
+            found = facts_of_usage(spark, root, first, last)
+            return found.join(plan.files.select("invoice_date"), "invoice_date", "left_anti") if mode == "refresh" else found
+
+        plan = LoadPlan(lines, open_warehouse(spark, root), scratch.store, facts, last_cost_id(spark, root), in_file_order)
     load_id = next_load_id(spark, root)
+    tables = {name: getattr(plan, name) for name in ("project", "service", "sku", "cost", "rejects")}
     if mode != "restart":
-        write_load(root, load_id, _stored(plan), plan.files.select("source_file"), mode)
+        replaced = F.when(F.col("header_line").isNotNull(), F.col("invoice_date")) if mode == "refresh" else F.lit(None)
+        write_load(root, load_id, tables, plan.files.select("source_file", replaced.alias("replaced_date")), mode)
         scratch.remove()
-        return _loaded(spark, root, load_id)
-
-    tables = {name: scratch.store(df) for name, df in _stored(plan).items()}
-    names = [r[0] for r in plan.files.select("source_file").orderBy("source_file").collect()]
-    size = max(1, files_per_commit or 1)
-    ids = []
-    for n, i in enumerate(range(0, len(names), size)):
-        group = spark.createDataFrame([(f,) for f in names[i:i + size]], "source_file string")
-        unit_id = load_id + n
-        write_load(root, unit_id, {k: _only(v, group) for k, v in tables.items()}, group, "append")
-        ids.append(unit_id)
+        return _loaded(spark, root, load_id, load_id)
+
+    # One row per file: a window over all of them stays small.
+    loads = scratch.store(plan.files.select("source_file", (F.row_number().over(Window.orderBy("source_file")) - 1 + F.lit(load_id)).alias("load_id")))
+    count = loads.count()
+    if count:
+        write_tables(root, {name: rows.join(broadcast_if_small(loads), "source_file") for name, rows in tables.items()})
+        entries = scratch.store(describe_loads(root, loads, "append", load_id, load_id + count - 1))
+        for start in range(load_id, load_id + count, files_per_commit or count):
+            commit_loads(root, entries.where(F.col("load_id").between(start, start + (files_per_commit or count) - 1)))
     scratch.remove()
-    return _loaded(spark, root, *ids)
+    return _loaded(spark, root, load_id, load_id + count - 1)
 
 
-def _loaded(spark: SparkSession, root: str, *load_ids: int) -> DataFrame:
-    from billtide.sources.warehouse import read_stored_table
-    if not load_ids:
-        return open_warehouse(spark, root).cost.limit(0).select(*LOADED_FACT_COLUMNS)
-    cost = read_stored_table(spark, root, "cost")
-    return cost.where(F.col("load_id").isin(list(load_ids))).select(*LOADED_FACT_COLUMNS)
+def _loaded(spark: SparkSession, root: str, first: int, last: int) -> DataFrame:
+    """The facts of loads ``first`` to ``last``."""
+    return read_stored_table(spark, root, "cost").where(F.col("load_id").between(first, last)).select(*LOADED_FACT_COLUMNS)
 
 
 def export_file_summary(plan: LoadPlan) -> DataFrame:

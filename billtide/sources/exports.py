@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from billtide.functions import strip_cr
 from billtide.operators.joins import broadcast_if_small
 from billtide.schema import LINES_SCHEMA
 from billtide.session import materialize, scratch_path
@@ -72,8 +73,8 @@ def text_with_metadata(spark: SparkSession, paths: Union[str, Sequence[str]]) ->
     if isinstance(paths, str):
         paths = [paths]
     fail_on_hidden_files(spark, paths)
-    return (spark.read.schema(TEXT_SCHEMA).format("text").load(list(paths))
-            .select("value",
+    return (spark.read.schema(TEXT_SCHEMA).format("text").option("lineSep", "\n").load(list(paths))
+            .select(strip_cr(F.col("value")).alias("value"),
                     F.col("_metadata.file_path").alias("file_path"),
                     F.col("_metadata.file_name").alias("file_name"),
                     F.col("_metadata.file_block_start").alias("block_start")))
@@ -83,7 +84,7 @@ def scan_exports(spark: SparkSession, path: Union[str, Sequence[str]]) -> DataFr
     """Every line of every file in an export folder: ``(source_file, line_no, value)``.
 
     All files are read whatever their extension. ``line_no`` is 1-based per file,
-    and both LF and CRLF end a line. An empty file gives no rows. A file that Spark
+    and LF and CRLF end a line, but no CR alone. An empty file gives no rows. A file that Spark
     would skip for its name raises an error.
     """
     return number_lines(text_with_metadata(spark, path))

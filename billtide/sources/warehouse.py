@@ -10,12 +10,17 @@ Plain Parquet has no transactions, so a load first writes its rows of all
 tables under a new ``load_id`` and then appends its entries to ``load_log``.
 Readers only see loads present in the log, so a load's dimension rows, facts
 and rejects become visible together, and a stopped load leaves nothing visible.
-A rebuild commits with mode 'rebuild' and hides every earlier load.
+A rebuild commits with mode 'rebuild' and hides every earlier load. An entry with
+a ``replaced_date`` hides the facts that earlier loads hold for that invoice date.
+
+The log also keeps each load's largest ``cost_id`` and the range of its usage
+dates, so that a later load need not search the facts for them.
 """
 
 from __future__ import annotations
 
 import time
+from datetime import date
 from functools import reduce
 from typing import Optional
 
@@ -31,6 +36,10 @@ LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("mode", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("last_cost_id", T.LongType()),
+    T.StructField("first_usage_date", T.DateType()),
+    T.StructField("last_usage_date", T.DateType()),
+    T.StructField("replaced_date", T.DateType()),
 ])
 
 TABLES = ("project", "service", "sku", "cost", "rejects")
@@ -60,13 +69,16 @@ def read_load_log(spark: SparkSession, root: str) -> DataFrame:
     return _read_or_empty(spark, _path(root, "load_log"), LOAD_LOG_SCHEMA)
 
 
-def visible_loads(spark: SparkSession, root: str) -> DataFrame:
-    """``load_id`` of every committed load since the latest rebuild."""
+def _visible_log(spark: SparkSession, root: str) -> DataFrame:
+    """The log's entries since the latest rebuild."""
     log = read_load_log(spark, root)
     latest = log.where(F.col("mode") == "rebuild").agg(F.max("load_id")).first()[0]
-    if latest is not None:
-        log = log.where(F.col("load_id") >= F.lit(latest))
-    return log.select("load_id").distinct()
+    return log if latest is None else log.where(F.col("load_id") >= F.lit(latest))
+
+
+def visible_loads(spark: SparkSession, root: str) -> DataFrame:
+    """``load_id`` of every committed load since the latest rebuild."""
+    return _visible_log(spark, root).select("load_id").distinct()
 
 
 def committed_files(spark: SparkSession, root: str) -> DataFrame:
@@ -77,50 +89,97 @@ def committed_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_stored_table(spark: SparkSession, root: str, name: str,
-                      loads: Optional[DataFrame] = None) -> DataFrame:
-    """One table, limited to visible loads; ``load_id`` is kept."""
-    loads = visible_loads(spark, root) if loads is None else loads
-    df = _read_or_empty(spark, _path(root, name), _stored_schema(name))
-    return df.join(loads, "load_id", "left_semi")
+                      log: Optional[DataFrame] = None) -> DataFrame:
+    """One table, limited to what visible loads show; ``load_id`` is kept.
+
+    ``log`` narrows the loads that are read; it defaults to all visible entries.
+    """
+    visible = _visible_log(spark, root) if log is None else log
+    df = (_read_or_empty(spark, _path(root, name), _stored_schema(name))
+          .join(visible.select("load_id").distinct(), "load_id", "left_semi"))
+    if name != "cost":
+        return df
+    replaced = (read_load_log(spark, root).where(F.col("replaced_date").isNotNull())
+                .groupBy(F.col("replaced_date").alias("invoice_date")).agg(F.max("load_id").alias("since")))
+    return df.join(replaced, (df["invoice_date"] == replaced["invoice_date"]) & (df["load_id"] < replaced["since"]), "left_anti")
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The warehouse as its committed loads show it."""
-    loads = visible_loads(spark, root)
-    tables = {name: read_stored_table(spark, root, name, loads).drop("load_id") for name in TABLES}
+    log = _visible_log(spark, root)
+    tables = {name: read_stored_table(spark, root, name, log).drop("load_id") for name in TABLES}
     return Warehouse(**tables)
 
 
+def facts_of_usage(spark: SparkSession, root: str, first: date, last: date) -> DataFrame:
+    """Visible facts whose usage starts from ``first`` to ``last``; loads without such dates are not opened."""
+    log = _visible_log(spark, root).where((F.col("first_usage_date") <= F.lit(last)) & (F.col("last_usage_date") >= F.lit(first)))
+    return (read_stored_table(spark, root, "cost", log).drop("load_id")
+            .where(F.col("usage_start_date").between(F.lit(first), F.lit(last))))
+
+
+def last_cost_id(spark: SparkSession, root: str) -> int:
+    """The largest cost id of any committed load, from the log alone."""
+    return read_load_log(spark, root).agg(F.max("last_cost_id")).first()[0] or 0
+
+
 def next_load_id(spark: SparkSession, root: str) -> int:
     """A load id above every logged one; time-based so attempts never reuse a folder."""
     latest = read_load_log(spark, root).agg(F.max("load_id")).first()[0] or 0
     return max(int(latest) + 1, time.time_ns() // 1000)
 
 
-def write_load(root: str, load_id: int, tables: dict[str, DataFrame], files: DataFrame,
-               mode: str) -> None:
-    """Write one load's rows, then commit it by appending ``files`` to the log.
+def write_tables(root: str, tables: dict[str, DataFrame]) -> None:
+    """Add rows, each with its ``load_id``, to the stored tables; they stay hidden until their loads are committed.
 
-    ``tables`` maps table names to rows in their schema; ``files`` has a
-    ``source_file`` column (NULL for loads that do not come from files).
+    Facts are dealt by load and invoice date first, so that each folder gets few files, and a large one several.
     """
     for name in TABLES:
         if name not in tables:
             continue
-        cols = [f.name for f in TABLE_SCHEMAS[name].fields]
-        writer = tables[name].select(*cols).write.mode("errorifexists")
+        folders = ["load_id", "invoice_date"] if name == "cost" else ["load_id"]
+        rows = tables[name].select(*[f.name for f in _stored_schema(name).fields])
         if name == "cost":
-            writer = writer.partitionBy("invoice_date")
-        writer.parquet(f"{_path(root, name)}/load_id={load_id}")
-    (files.select(F.lit(load_id).cast("long").alias("load_id"), F.col("source_file").cast("string"),
-                  F.lit(mode).alias("mode"), F.current_timestamp().alias("committed_at"))
-     .coalesce(1).write.mode("append").parquet(_path(root, "load_log")))
+            rows = rows.hint("rebalance", *folders)
+        rows.write.mode("append").partitionBy(*folders).parquet(_path(root, name))
+
+
+def describe_loads(root: str, files: DataFrame, mode: str, first: int, last: int) -> DataFrame:
+    """Log entries for the written loads ``first`` to ``last``: ``files`` has ``load_id, source_file`` and, where facts are replaced, ``replaced_date``."""
+    spark = files.sparkSession
+    facts = _read_or_empty(spark, _path(root, "cost"), _stored_schema("cost")).where(F.col("load_id").between(first, last))
+    measured = facts.groupBy("load_id").agg(
+        F.max("cost_id").alias("last_cost_id"), F.min("usage_start_date").alias("first_usage_date"),
+        F.max("usage_start_date").alias("last_usage_date"))
+    replaced = F.col("replaced_date") if "replaced_date" in files.columns else F.lit(None)
+    return (files.join(measured, "load_id", "left")
+            .withColumns({"mode": F.lit(mode), "committed_at": F.current_timestamp(), "replaced_date": replaced})
+            .select(*[F.col(f.name).cast(f.dataType) for f in LOAD_LOG_SCHEMA.fields]))
+
+
+def commit_loads(root: str, entries: DataFrame) -> None:
+    """Make loads visible by adding their entries to the log, all in one file and so at once."""
+    entries.coalesce(1).write.mode("append").parquet(_path(root, "load_log"))
+
+
+def write_load(root: str, load_id: int, tables: dict[str, DataFrame], files: DataFrame,
+               mode: str) -> None:
+    """Write one load's rows and commit them.
+
+    ``tables`` maps table names to rows in their schema; ``files`` has a ``source_file`` column (NULL for
+    loads that do not come from files) and, if facts are replaced, ``replaced_date``.
+    """
+    own = F.lit(load_id).cast("long")
+    write_tables(root, {name: rows.withColumn("load_id", own) for name, rows in tables.items()})
+    commit_loads(root, describe_loads(root, files.withColumn("load_id", own), mode, load_id, load_id))
 
 
 def save_warehouse(spark: SparkSession, w: Warehouse, root: str, mode: str = "rebuild") -> int:
     """Store a whole Warehouse as one committed load (by default replacing what is there)."""
     load_id = next_load_id(spark, root)
     tables = {n: getattr(w, n) for n in TABLES if getattr(w, n) is not None}
+    lineage = {f.name: F.lit(None).cast(f.dataType) for f in LINEAGE_FIELDS if f.name not in w.cost.columns}
+    tables["cost"] = tables["cost"].withColumns(lineage) if lineage else tables["cost"]
     files = spark.createDataFrame([(None,)], "source_file string")
     write_load(root, load_id, tables, files, mode)
     return load_id

@@ -2,10 +2,11 @@
 
 A file stream over the folder (``binaryFile`` with only the path selected, so
 file contents are not read by the stream itself) delivers new file names per
-micro-batch. Each new file is then loaded on its own, in source_file order, with
-the restartable append: it commits atomically and a file already committed is
-skipped. A micro-batch replayed after a restart therefore loads nothing twice,
-and the stream's checkpoint records which files were seen.
+micro-batch. One load takes all files of a micro-batch, in source_file order, as if
+each had arrived alone: an id that a later file names is not known yet. It is the
+restartable append, which skips files already committed. A micro-batch replayed
+after a restart therefore loads nothing twice, and the stream's checkpoint records
+which files were seen.
 """
 
 from __future__ import annotations
@@ -43,11 +44,11 @@ def export_file_stream(spark: SparkSession, export_dir: str, files_per_batch: Op
 
 def ingest_exports(spark: SparkSession, export_dir: str, root: str, checkpoint_dir: str,
                    files_per_batch: Optional[int] = None, available_now: bool = True):
-    """Append each arriving export file to the warehouse at ``root``, file by file."""
+    """Append the export files that arrive to the warehouse at ``root``, a load for each micro-batch."""
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        named = batch.select("path", F.element_at(F.split("path", "/"), -1).alias("name"))
-        for row in named.orderBy("name").collect():  # as many rows as the batch has files
-            load_exports(spark, [literal_path(row["path"])], root, mode="restart")
+        paths = [literal_path(row["path"]) for row in batch.select("path").collect()]  # as many as the batch has files
+        if paths:
+            load_exports(spark, paths, root, mode="restart", in_file_order=True)
 
     writer = (export_file_stream(spark, export_dir, files_per_batch).writeStream
               .option("checkpointLocation", checkpoint_dir).foreachBatch(load_batch))

@@ -1,4 +1,5 @@
 import os
+from datetime import date
 from decimal import Decimal as D
 
 import pytest
@@ -8,8 +9,10 @@ from billtide import jobs
 from billtide.plans import load
 from billtide.plans.audit import expected_facts
 from billtide.plans.load import load_exports
-from billtide.schema import COST_SCHEMA, LINES_SCHEMA, TABLE_SCHEMAS
+from billtide.functions import strip_cr
+from billtide.schema import COST_SCHEMA, LINES_SCHEMA, TABLE_SCHEMAS, TYPED_COST_COLUMNS
 from billtide.sources import open_warehouse, reset_warehouse, scan_exports
+from billtide.sources.warehouse import facts_of_usage, last_cost_id
 from billtide.streaming.exports import ingest_exports
 from tests.export_fixture import F1, write
 
@@ -87,17 +90,17 @@ def test_restart_equals_one_append(spark, workdir, monkeypatch):
     root_a = os.path.join(workdir, "a")
     root_b = os.path.join(workdir, "b")
     one = load_exports(spark, folder, root_a, "append")
-    write, writes = load.write_load, []
+    commit, commits = load.commit_loads, []
 
-    def failing_write(*args):
-        writes.append(args)
-        if len(writes) > 2:
+    def failing_commit(*args):
+        commits.append(args)
+        if len(commits) > 2:
             raise OSError("storage is gone")
-        write(*args)
+        commit(*args)
 
-    monkeypatch.setattr(load, "write_load", failing_write)
+    monkeypatch.setattr(load, "commit_loads", failing_commit)
     with pytest.raises(OSError):
-        load_exports(spark, folder, root_b, "restart")
+        load_exports(spark, folder, root_b, "restart", files_per_commit=1)
     monkeypatch.undo()
     assert open_warehouse(spark, root_b).cost.select("source_file").distinct().count() == 2
     load_exports(spark, folder, root_b, "restart")
@@ -163,3 +166,61 @@ def test_a_rebuild_loads_the_expected_facts(spark, workdir):
     key = lambda row: (row.source_file, row.line_no)
     assert sorted(expected.select(columns).collect(), key=key) == sorted(loaded.select(columns).collect(), key=key)
     assert sorted(r.fact_no for r in expected.where("source_file = 'a.csv'").collect()) == [1, 2, 3, 4, 5]
+
+
+def _facts(spark, root):
+    rows = open_warehouse(spark, root).cost.select("source_file", "line_no", *TYPED_COST_COLUMNS).collect()
+    return sorted(map(tuple, rows), key=repr)
+
+
+def test_refresh_replaces_the_dates_of_its_files(spark, workdir):
+    january, february = F1, F1.replace("2024-01-31", "2024-02-29")
+    root = os.path.join(workdir, "wh")
+    load_exports(spark, _folder(workdir, "in", {"jan.csv": january, "feb.csv": february}), root, "rebuild")
+    before = {row[0]: row for row in _facts(spark, root)}
+    corrected = _folder(workdir, "new", {"jan-2.csv": january.replace("Beta,p2,org/b,Compute,s1,Core,k1,,Usage,2024-01-01,2024-01-31,2,hour,2,2.00",
+                                                                     "Beta,p2,org/b,Compute,s1,Core,k1,,Usage,2024-01-01,2024-01-31,2,hour,7,7.00")})
+    added = load_exports(spark, corrected, root, "refresh")
+    # The promotion counts again: its earlier copy was in the replaced month.
+    assert sorted((r.line_no, r.cost) for r in added.collect()) == [
+        (10, D("229.00")), (11, D("1200.01")), (12, D("-29.00")), (14, D("7.00")), (15, D("7.00"))]
+    once = _facts(spark, root)
+    assert {row[0] for row in once} == {"jan-2.csv", "feb.csv"} and before["feb.csv"] in once
+    load_exports(spark, corrected, root, "refresh")
+    assert _facts(spark, root) == once
+    ids = [r.cost_id for r in open_warehouse(spark, root).cost.collect()]
+    assert len(set(ids)) == len(ids)
+
+
+def test_files_that_arrive_together_load_as_if_one_by_one(spark, workdir):
+    nameless = F1.replace(",Egress,k4,", ",,k9,").replace("Acme,ACCT-1,,,,Network", "Acme,ACCT-1,Alpha,p1,org/a,Network")
+    files = {"a.csv": nameless, "b.csv": nameless.replace(",,k9,", ",Egress,k9,").replace("Alpha,p1", "Renamed,p1"), "c.csv": nameless}
+    folder = _folder(workdir, "in", files)
+    together, apart = os.path.join(workdir, "together"), os.path.join(workdir, "apart")
+    load_exports(spark, folder, together, "restart", in_file_order=True)
+    for name in files:
+        load_exports(spark, [os.path.join(folder, name)], apart, "append")
+    assert _facts(spark, together) == _facts(spark, apart)
+    one, other = open_warehouse(spark, together), open_warehouse(spark, apart)
+    for table in ("project", "service", "sku", "rejects"):
+        assert sorted(map(repr, getattr(one, table).collect())) == sorted(map(repr, getattr(other, table).collect()))
+    assert ("a.csv", "unknown_sku_id") in {(r.source_file, r.reject_reason) for r in one.rejects.collect()}
+
+
+def test_an_append_reads_only_facts_of_its_own_dates(spark, workdir, capsys):
+    root = os.path.join(workdir, "wh")
+    load_exports(spark, _folder(workdir, "in", {"a.csv": F1}), root, "rebuild")
+    assert last_cost_id(spark, root) == open_warehouse(spark, root).cost.agg(F.max("cost_id")).first()[0]
+    facts_of_usage(spark, root, date(2024, 1, 1), date(2024, 1, 31)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(usage_start_date,2024-01-01)" in plan and "LessThanOrEqual(usage_start_date,2024-01-31)" in plan
+    assert facts_of_usage(spark, root, date(2024, 1, 1), date(2024, 1, 31)).count() == 5
+    assert facts_of_usage(spark, root, date(2024, 2, 1), date(2024, 2, 29)).count() == 0
+
+
+def test_only_line_feeds_end_a_line(spark, workdir):
+    folder = _folder(workdir, "in", {"a.csv": "one\rmore\r\ntwo\r\r\n\nlast"})
+    lines = sorted((r.line_no, r.value) for r in scan_exports(spark, folder).collect())
+    assert lines == [(1, "one\rmore"), (2, "two\r"), (3, ""), (4, "last")]
+    value = spark.createDataFrame([("abc\r\r",), ("abc\r",), ("a\rb",), ("abc\r\n",)], "value string").select(strip_cr(F.col("value")))
+    assert [r[0] for r in value.collect()] == ["abc\r", "abc", "a\rb", "abc\r\n"]
