@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billtide.operators.merge import has_full_key
@@ -17,38 +20,37 @@ REQUIRED_VALUES = {
 }
 
 
-def _violation(df: DataFrame, table: str, rule: str, key) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                     key.cast("string").alias("key_value"))
+def _violations(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
+    """A row per broken rule of each row of ``df``, found in one pass."""
+    broken = F.array_compact(F.array(*[F.when(is_broken, F.lit(rule)) for rule, is_broken in rules.items()]))
+    return df.select(F.lit(table).alias("table_name"), F.explode(broken).alias("rule"),
+                     F.col(ID_COLUMNS[table]).cast("string").alias("key_value"))
+
+
+def _id_violations(df: DataFrame, table: str) -> DataFrame:
+    """Ids that several rows hold, and ids of rows that lack a required value."""
+    missing = reduce(or_, [F.col(c).isNull() for c in REQUIRED_VALUES.get(table, [])], F.lit(False))
+    ids = df.groupBy(ID_COLUMNS[table]).agg(F.count(F.lit(1)).alias("n"), F.bool_or(missing).alias("missing"))
+    return _violations(ids, table, {"duplicate_id": F.col("n") > 1, "missing_value": F.col("missing")})
 
 
 def warehouse_integrity_check(w: Warehouse) -> DataFrame:
-    """One row per violated key, required value or reference of the star."""
-    out = []
-    for table, key in ID_COLUMNS.items():
-        df = getattr(w, table)
-        dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        out.append(_violation(dup, table, "duplicate_id", F.col(key)))
-    for table, cols in REQUIRED_VALUES.items():
-        df = getattr(w, table)
-        missing = F.lit(False)
-        for c in cols:
-            missing = missing | F.col(c).isNull()
-        out.append(_violation(df.where(missing).select(ID_COLUMNS[table]).distinct(), table,
-                              "missing_value", F.col(ID_COLUMNS[table])))
+    """One row per violated key, required value or reference of the star.
+
+    Facts are read three times: to count ids, to find natural keys that repeat, and to judge every fact
+    by its references and its key. The repeated keys of a sound warehouse are few, so that the last
+    pass shuffles no facts.
+    """
+    repeated = (w.cost.where(has_full_key(w.cost)).groupBy(*NATURAL_KEY)
+                .agg(F.min("cost_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    facts = w.cost.select("cost_id", *NATURAL_KEY).join(repeated, NATURAL_KEY, "left")
+    rules = {"duplicate_natural_key": F.col("cost_id") > F.col("first_id")}
     for dim in ("project", "service", "sku"):
-        key = f"{dim}_id"
-        unknown = (w.cost.where(F.col(key).isNotNull()).select("cost_id", key)
-                   .join(getattr(w, dim).select(key), key, "left_anti"))
-        out.append(_violation(unknown, "cost", f"unknown_{key}", F.col("cost_id")))
-    keyed = w.cost.where(has_full_key(w.cost)).select("cost_id", *NATURAL_KEY)
-    firsts = keyed.groupBy(*NATURAL_KEY).agg(F.min("cost_id").alias("first_id"))
-    later = keyed.join(firsts, NATURAL_KEY).where(F.col("cost_id") > F.col("first_id"))
-    out.append(_violation(later, "cost", "duplicate_natural_key", F.col("cost_id")))
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result.distinct()
+        key, known = f"{dim}_id", f"known_{dim}"
+        facts = facts.join(getattr(w, dim).select(key).distinct().withColumn(known, F.lit(True)), key, "left")
+        rules[f"unknown_{key}"] = F.col(key).isNotNull() & F.col(known).isNull()
+    found = _violations(facts, "cost", rules).distinct()
+    return reduce(DataFrame.unionByName, [_id_violations(getattr(w, table), table) for table in ID_COLUMNS], found)
 
 
 def unused_dimension_rows(w: Warehouse) -> DataFrame:
