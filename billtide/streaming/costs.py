@@ -11,13 +11,12 @@ totals are the latest row per key across batch folders.
 
 from __future__ import annotations
 
-from typing import Iterator, Optional, Sequence
+from collections.abc import Callable
+from typing import Optional, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from billtide.functions import invoice_month, percent_change, total
 from billtide.schema import COST_SCHEMA
@@ -49,58 +48,75 @@ def project_invoice_updates(costs: DataFrame) -> DataFrame:
             .agg(total(F.sum("cost")).alias("total_cost"), F.count(F.lit(1)).alias("facts")))
 
 
-RISE_SCHEMA = T.StructType([
-    T.StructField("cost_id", T.LongType()),
-    T.StructField("project_id", T.StringType()),
-    T.StructField("service_id", T.StringType()),
-    T.StructField("sku_id", T.StringType()),
-    T.StructField("cost", T.DecimalType(15, 2)),
-    T.StructField("previous_cost", T.DecimalType(15, 2)),
-])
-LAST_COST_STATE = T.StructType([
-    T.StructField("cost_id", T.LongType()),
-    T.StructField("cost", T.DecimalType(15, 2)),
+ITEM_SERIES = ["project_id", "service_id", "sku_id"]
+LAST_COST_SCHEMA = T.StructType([
+    *[T.StructField(key, T.StringType()) for key in ITEM_SERIES],
+    T.StructField("last", T.StructType([T.StructField("cost_id", T.LongType()), T.StructField("cost", T.DecimalType(15, 2))])),
 ])
+#: Every so many batches the last costs of all series are written, otherwise those of the batch.
+FULL_STATE_EVERY = 50
 
 
-def _rises(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pair each arriving fact of one series with the one before it; keep the last as state."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("cost_id", kind="stable")
-    previous = rows["cost"].shift(1)
-    if state.exists:
-        previous.iloc[0] = state.get[1]
-    rows = rows.assign(previous_cost=previous)
-    tail = rows.iloc[-1]
-    state.update((int(tail["cost_id"]), tail["cost"]))
-    out = rows[rows["previous_cost"].notna()]
-    yield out[["cost_id", "project_id", "service_id", "sku_id", "cost", "previous_cost"]]
+def last_costs(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """The last fact of every series before micro-batch ``batch_id``, from the versions since the last full one."""
+    first = max(batch_id - 1, 0) // FULL_STATE_EVERY * FULL_STATE_EVERY
+    versions = [f"{state_dir.rstrip('/')}/batch_id={n}" for n in range(first, batch_id)]
+    stored = spark.read.schema(LAST_COST_SCHEMA).parquet(*versions) if versions else spark.createDataFrame([], LAST_COST_SCHEMA)
+    return stored.groupBy(*ITEM_SERIES).agg(F.max("last").alias("last"))
 
 
-def line_item_rises(costs: DataFrame) -> DataFrame:
-    """Facts whose cost rose against the previous fact (by cost_id) of their series.
+def line_item_rises(facts: DataFrame, known: DataFrame, bucket_ids: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
+    """Facts whose cost rose against the previous fact (by cost_id) of their series, and each series' last fact.
 
-    The last (cost_id, cost) per (project, service, SKU) is kept as streaming
-    state; only facts with all three ids take part.
+    ``known`` holds the last fact of every earlier series. Only facts with all three ids take part. As one
+    series may hold much of a batch, facts are compared within ranges of ``bucket_ids`` cost ids; the
+    first of a range follows the last fact of the range before it.
+    """
+    facts = (facts.select("cost_id", *ITEM_SERIES, "cost").dropna(subset=ITEM_SERIES)
+             .withColumn("bucket", F.expr(f"cost_id div {int(bucket_ids)}")))
+    fact = F.struct("cost_id", "cost")
+    ends = facts.groupBy(*ITEM_SERIES, "bucket").agg(F.max(fact).alias("end"))
+    before = F.lag("end").over(Window.partitionBy(*ITEM_SERIES).orderBy("bucket"))
+    carried = (ends.withColumn("before", before).join(known, ITEM_SERIES, "left")
+               .select(*ITEM_SERIES, "bucket", F.coalesce("before", "last").alias("carried")))
+    previous = F.lag(fact).over(Window.partitionBy(*ITEM_SERIES, "bucket").orderBy("cost_id"))
+    rises = (facts.withColumn("previous", previous).join(carried, [*ITEM_SERIES, "bucket"])
+             .withColumn("previous_cost", F.coalesce("previous", "carried")["cost"])
+             .withColumn("percent_change", percent_change(F.col("cost"), F.col("previous_cost")))
+             .where(F.col("previous_cost").isNotNull() & (F.col("percent_change") > 0))
+             .select(*RISES_OUT_SCHEMA.fieldNames()))
+    return rises, ends.groupBy(*ITEM_SERIES).agg(F.max("end").alias("last"))
+
+
+def write_line_item_rises(batch: DataFrame, batch_id: int, output_dir: str, state_dir: str, bucket_ids: int = 1 << 20) -> None:
+    """Write a micro-batch's rises, and the last cost of its series, to its own folders ``batch_id=<n>``."""
+    batch.persist()
+    known = last_costs(batch.sparkSession, state_dir, batch_id)
+    rises, last = line_item_rises(batch, known, bucket_ids)
+    if batch_id % FULL_STATE_EVERY == 0:
+        last = last.unionByName(known).groupBy(*ITEM_SERIES).agg(F.max("last").alias("last"))
+    last.write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/batch_id={batch_id}")
+    rises.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")
+    batch.unpersist()
+
+
+def run_line_item_rises(costs: DataFrame, output_dir: str, state_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Write the rises of each micro-batch to ``output_dir/batch_id=<n>``.
+
+    The last cost of every series is kept in ``state_dir``, one version per micro-batch. A batch reads only
+    earlier versions and replaces only its own, so that a replay after a restart changes nothing.
     """
-    keyed = costs.where(F.col("project_id").isNotNull() & F.col("service_id").isNotNull()
-                        & F.col("sku_id").isNotNull()).select(
-        "cost_id", "project_id", "service_id", "sku_id", "cost")
-    pairs = keyed.groupBy("project_id", "service_id", "sku_id").applyInPandasWithState(
-        _rises, RISE_SCHEMA, LAST_COST_STATE, "append", GroupStateTimeout.NoTimeout)
-    return (pairs.withColumn("percent_change", percent_change(F.col("cost"), F.col("previous_cost")))
-            .where(F.col("percent_change") > 0))
+    return run_batches(costs, lambda batch, batch_id: write_line_item_rises(batch, batch_id, output_dir, state_dir),
+                       checkpoint_dir, "append", available_now)
 
 
-def run_to_folder(updates: DataFrame, output_dir: str, checkpoint_dir: str, output_mode: str = "update",
-                  available_now: bool = True):
-    """Run a streaming query, writing each micro-batch to ``output_dir/batch_id=<n>``.
+def run_batches(updates: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str, output_mode: str,
+                available_now: bool = True):
+    """Run a streaming query that hands each micro-batch and its number to ``write``.
 
     With ``available_now`` the query processes what has arrived and stops, which
     suits scheduled runs; otherwise it keeps running.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")
-
     writer = (updates.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
               .foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -110,6 +126,15 @@ def run_to_folder(updates: DataFrame, output_dir: str, checkpoint_dir: str, outp
     return query
 
 
+def run_to_folder(updates: DataFrame, output_dir: str, checkpoint_dir: str, output_mode: str = "update",
+                  available_now: bool = True):
+    """Run a streaming query, writing each micro-batch to ``output_dir/batch_id=<n>``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")
+
+    return run_batches(updates, write, checkpoint_dir, output_mode, available_now)
+
+
 def current_totals(spark: SparkSession, output_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """The latest emitted row per key across all micro-batch folders."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
@@ -133,4 +158,8 @@ PROJECT_INVOICE_SCHEMA = T.StructType([T.StructField("project_id", T.StringType(
                                        T.StructField("invoice_date", T.DateType()),
                                        T.StructField("total_cost", T.DecimalType(25, 2)),
                                        T.StructField("facts", T.LongType())])
-RISES_OUT_SCHEMA = T.StructType(list(RISE_SCHEMA.fields) + [T.StructField("percent_change", T.LongType())])
+RISES_OUT_SCHEMA = T.StructType([T.StructField("cost_id", T.LongType()),
+                                 *[T.StructField(key, T.StringType()) for key in ITEM_SERIES],
+                                 T.StructField("cost", T.DecimalType(15, 2)),
+                                 T.StructField("previous_cost", T.DecimalType(15, 2)),
+                                 T.StructField("percent_change", T.LongType())])

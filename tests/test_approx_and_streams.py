@@ -3,9 +3,11 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from billtide import jobs
+from billtide.functions import percent_change
 from billtide.sources import read_star
 from billtide.streaming import costs as streams
 
@@ -77,3 +79,20 @@ def test_monthly_stream_survives_restart(spark, folder, workdir):
     got = sorted(tuple(r) for r in streams.current_totals(spark, out, streams.MONTHLY_COST_SCHEMA, ["month"]).collect())
     want = sorted(tuple(r) for r in jobs.monthly_cost(spark, folder).collect())
     assert got == want
+
+
+def test_line_item_rises_over_batches_replays_and_ranges(spark, folder, workdir, monkeypatch):
+    """Batches of any size, full and partial states and a replayed batch give the rises of the whole table."""
+    cost = read_star(spark, folder).cost.drop("source_file", "line_no")
+    monkeypatch.setattr(streams, "FULL_STATE_EVERY", 2)
+    out, state = f"{workdir}/rises", f"{workdir}/state"
+    for batch_id, (low, high) in enumerate([(0, 40), (41, 41), (42, 9000), (9001, 10**9)]):
+        for _ in range(2):
+            streams.write_line_item_rises(cost.where(F.col("cost_id").between(low, high)), batch_id, out, state, bucket_ids=1000)
+    found = [*map(tuple, streams.emitted_rows(spark, out, streams.RISES_OUT_SCHEMA).collect())]
+    series = Window.partitionBy(*streams.ITEM_SERIES).orderBy("cost_id")
+    want = (cost.dropna(subset=streams.ITEM_SERIES).withColumn("previous_cost", F.lag("cost").over(series))
+            .where("previous_cost is not null")
+            .withColumn("percent_change", percent_change(F.col("cost"), F.col("previous_cost"))).where("percent_change > 0")
+            .select(*streams.RISES_OUT_SCHEMA.fieldNames()))
+    assert found and sorted(found) == sorted(map(tuple, want.collect()))
