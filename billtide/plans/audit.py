@@ -72,13 +72,12 @@ def ignored_project_renames(lines: DataFrame, project: DataFrame) -> DataFrame:
             .select("project_id", "warehouse_name", "export_name", "first_file", "files"))
 
 
-
-
-def expected_facts(lines: DataFrame) -> DataFrame:
+def expected_facts(lines: DataFrame, range_lines: int = 1 << 20) -> DataFrame:
     """The facts that a rebuild from ``lines`` must load, by the rules alone, to compare a load with row by row.
 
     ``fact_no`` counts the facts of a file from 1. Unlike a load, this merges no dimension: an id is
-    known if any cleaned row of the folder names it in full.
+    known if any cleaned row of the folder names it in full. Facts are numbered within ranges of
+    ``range_lines`` lines, so that a file of any size is numbered by many tasks.
     """
     files = materialize(file_facts(lines).where("status = 'ok'"))
     rows = materialize(cleaned_rows(lines, files))
@@ -90,6 +89,11 @@ def expected_facts(lines: DataFrame) -> DataFrame:
     facts = materialize(facts)
     keyed = facts.dropna(subset=NATURAL_KEY)
     first = keyed.groupBy(*NATURAL_KEY).agg(F.min(F.struct("source_file", "line_no")).alias("at")).select("at.*")
-    kept = keyed.join(first, ["source_file", "line_no"], "left_semi").unionByName(facts.where(~has_full_key(facts)))
-    number = F.row_number().over(Window.partitionBy("source_file").orderBy("line_no")).cast("bigint")
-    return kept.select("source_file", "line_no", number.alias("fact_no"), *TYPED_COST_COLUMNS)
+    kept = materialize(keyed.join(first, ["source_file", "line_no"], "left_semi").unionByName(facts.where(~has_full_key(facts)))
+                       .withColumn("range", F.expr(f"line_no div {int(range_lines)}")))
+    earlier = Window.partitionBy("source_file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (kept.groupBy("source_file", "range").count()
+              .select("source_file", "range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")))
+    number = F.row_number().over(Window.partitionBy("source_file", "range").orderBy("line_no"))
+    return (kept.withColumn("number", number).join(before, ["source_file", "range"])
+            .select("source_file", "line_no", (F.col("before") + F.col("number")).alias("fact_no"), *TYPED_COST_COLUMNS))
