@@ -93,9 +93,8 @@ def _word_hashes(text: Column) -> Column:
 def repeated_windows(docs: DataFrame, min_words: int, id: str, text: str) -> DataFrame:
     """``id, text_key, at, first_id``: each place from which ``min_words`` words occur in another text too.
 
-    One row of ``docs`` stands for all with the same text. Keys and windows that texts share are shuffled
-    by themselves, as adaptive execution splits frequent ones only where both sides of a join come
-    straight from a shuffle.
+    One row of ``docs`` stands for all with the same text. Shared windows are dealt anew before the last join,
+    as adaptive execution splits frequent ones only where both sides come straight from a shuffle.
     """
     width = min_words // 2
     start = min_words - width + 1
@@ -120,7 +119,7 @@ def repeated_windows(docs: DataFrame, min_words: int, id: str, text: str) -> Dat
 
     kept = texts.mapInArrow(suffixes, suffix_schema)
     equal = (kept.groupBy("key").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"))
-             .where("a <> b").select("key").repartition("key"))
+             .where("a <> b").select("key"))
     matched = (kept.join(equal, "key").groupBy("text_key")
                .agg(F.flatten(F.collect_set("at")).alias("matches"), F.min("id").alias("first")))
 
@@ -147,7 +146,7 @@ def repeated_windows(docs: DataFrame, min_words: int, id: str, text: str) -> Dat
               .select("id", "text_key", _word_hashes(F.col("text")).alias("words"), "matches"))
     around = chosen.mapInArrow(windows, window_schema)
     shared = around.groupBy("window").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"),
-                                          F.min("id").alias("first_id")).where("a <> b").repartition("window")
+                                          F.min("id").alias("first_id")).where("a <> b").repartition("window", "first_id")
     return around.join(shared.select("window", "first_id"), "window").select("id", "text_key", "at", "first_id")
 
 
