@@ -54,7 +54,7 @@ def _stored_schema(name: str) -> T.StructType:
     return T.StructType(fields + [T.StructField("load_id", T.LongType())])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parquet at ``path``, or an empty frame when nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -66,7 +66,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def read_load_log(spark: SparkSession, root: str) -> DataFrame:
     """The committed loads; empty when nothing was committed yet."""
-    return _read_or_empty(spark, _path(root, "load_log"), LOAD_LOG_SCHEMA)
+    return read_or_empty(spark, _path(root, "load_log"), LOAD_LOG_SCHEMA)
 
 
 def _visible_log(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +95,7 @@ def read_stored_table(spark: SparkSession, root: str, name: str,
     ``log`` narrows the loads that are read; it defaults to all visible entries.
     """
     visible = _visible_log(spark, root) if log is None else log
-    df = (_read_or_empty(spark, _path(root, name), _stored_schema(name))
+    df = (read_or_empty(spark, _path(root, name), _stored_schema(name))
           .join(visible.select("load_id").distinct(), "load_id", "left_semi"))
     if name != "cost":
         return df
@@ -147,7 +147,7 @@ def write_tables(root: str, tables: dict[str, DataFrame]) -> None:
 def describe_loads(root: str, files: DataFrame, mode: str, first: int, last: int) -> DataFrame:
     """Log entries for the written loads ``first`` to ``last``: ``files`` has ``load_id, source_file`` and, where facts are replaced, ``replaced_date``."""
     spark = files.sparkSession
-    facts = _read_or_empty(spark, _path(root, "cost"), _stored_schema("cost")).where(F.col("load_id").between(first, last))
+    facts = read_or_empty(spark, _path(root, "cost"), _stored_schema("cost")).where(F.col("load_id").between(first, last))
     measured = facts.groupBy("load_id").agg(
         F.max("cost_id").alias("last_cost_id"), F.min("usage_start_date").alias("first_usage_date"),
         F.max("usage_start_date").alias("last_usage_date"))
