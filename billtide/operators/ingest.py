@@ -10,7 +10,7 @@ lines never reaches a dimension.
 
 from __future__ import annotations
 
-from typing import Optional
+from typing import Optional, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,11 +161,11 @@ def stamp_invoice_date(raw_cost: DataFrame, dates: DataFrame) -> DataFrame:
 _CAST_ORDER = ["usage_start_date", "usage_end_date", "usage_amount", "unrounded_cost", "cost"]
 
 
-def cast_costs(stamped: DataFrame) -> DataFrame:
+def cast_costs(stamped: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the fact text: strict ISO dates and amounts rounded to cents.
 
     A non-NULL value that does not convert becomes NULL and the row gets
-    ``reject_reason`` 'bad_<column>' for the first such column.
+    ``reject_reason`` 'bad_<column>' for the first such column. Columns in ``keep`` come along.
     """
     typed: dict[str, Column] = {
         "usage_start_date": strict_date(F.col("usage_start_date")),
@@ -186,5 +186,6 @@ def cast_costs(stamped: DataFrame) -> DataFrame:
         typed["unrounded_cost"].alias("unrounded_cost"),
         typed["cost"].alias("cost"),
         "invoice_date",
+        *keep,
         reason.alias("reject_reason"),
     )

@@ -49,7 +49,8 @@ def has_full_key(df: DataFrame, key: Sequence[str] = NATURAL_KEY):
     return cond
 
 
-def merge_costs(existing: DataFrame | Callable[[date, date], DataFrame], incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_costs(existing: DataFrame | Callable[[date, date], DataFrame], incoming: DataFrame,
+                store: Callable[[DataFrame], DataFrame] = materialize) -> tuple[DataFrame, DataFrame]:
     """Split incoming facts into ``(appended, duplicates)``.
 
     A fact whose natural key is complete is a duplicate when an existing fact, or
@@ -57,11 +58,12 @@ def merge_costs(existing: DataFrame | Callable[[date, date], DataFrame], incomin
     a NULL key part never conflict and bypass the key shuffle entirely.
 
     ``existing`` holds facts, or gives those whose usage starts in a range of dates. Only facts within the
-    range of the incoming keys are read, and the range reaches the scan.
+    range of the incoming keys are read, and the range reaches the scan. ``store`` keeps the keys and the
+    judged facts, which both results read.
     """
     keyed = incoming.where(has_full_key(incoming))
     free = incoming.where(~has_full_key(incoming))
-    batch_keys = materialize(keyed.groupBy(*NATURAL_KEY).agg(F.min(F.struct("source_file", "line_no")).alias("__first")))
+    batch_keys = store(keyed.groupBy(*NATURAL_KEY).agg(F.min(F.struct("source_file", "line_no")).alias("__first")))
     first, last = batch_keys.agg(F.min("usage_start_date"), F.max("usage_start_date")).first()
     if first is None:
         return free, keyed
@@ -73,12 +75,9 @@ def merge_costs(existing: DataFrame | Callable[[date, date], DataFrame], incomin
                      .join(broadcast_if_small(batch_keys.select(*NATURAL_KEY)), NATURAL_KEY, "left_semi")
                      .distinct().withColumn("__exists", F.lit(True)))
     batch_keys = batch_keys.join(existing_keys, NATURAL_KEY, "left")
-    judged = keyed.join(batch_keys, NATURAL_KEY).withColumn(
-        "__dup",
-        F.col("__exists").isNotNull()
-        | (F.struct("source_file", "line_no") != F.col("__first")),
-    )
     cols = incoming.columns
+    judged = store(keyed.join(batch_keys, NATURAL_KEY).select(*cols, (
+        F.col("__exists").isNotNull() | (F.struct("source_file", "line_no") != F.col("__first"))).alias("__dup")))
     appended = judged.where(~F.col("__dup")).select(*cols).unionByName(free)
     duplicates = judged.where(F.col("__dup")).select(*cols)
     return appended, duplicates

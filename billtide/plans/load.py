@@ -45,6 +45,7 @@ DIMENSION_ATTRIBUTES = {
     "service": ("service_id", ["service_name"]),
     "sku": ("sku_id", ["sku_name"]),
 }
+DIMENSION_NAMES = [name for _, names in DIMENSION_ATTRIBUTES.values() for name in names]
 
 
 def file_facts(lines: DataFrame, preamble_lines: int = ingest.PREAMBLE_LINES) -> DataFrame:
@@ -115,7 +116,11 @@ class LoadPlan:
 
     @cached_property
     def _rows(self) -> DataFrame:
-        return self._store(cleaned_rows(self._lines, self.files))
+        """Cleaned rows typed as facts, with the names for the dimensions and the first reason against the fact."""
+        rows = ingest.normalize_amounts(cleaned_rows(self._lines, self.files))
+        stamped = ingest.stamp_invoice_date(rows, self.files.where(F.col("status") == "ok"))
+        reason = F.coalesce("reject_reason", missing_reason(REQUIRED["cost"]))
+        return self._store(ingest.cast_costs(stamped, keep=DIMENSION_NAMES).withColumn("reject_reason", reason))
 
     def _incoming(self, dim: str) -> tuple[DataFrame, DataFrame]:
         return incoming_dimension_rows(self._rows, dim)
@@ -137,11 +142,9 @@ class LoadPlan:
     def sku(self) -> DataFrame:
         return self._added("sku")
 
-    @cached_property
+    @property
     def _typed(self) -> DataFrame:
-        stamped = ingest.stamp_invoice_date(ingest.extract_costs(self._rows), self.files.where(F.col("status") == "ok"))
-        reason = F.coalesce("reject_reason", missing_reason(REQUIRED["cost"]))
-        return self._store(ingest.cast_costs(stamped).withColumn("reject_reason", reason))
+        return self._rows.where(F.col("project_id").isNotNull()).drop(*DIMENSION_NAMES)
 
     @property
     def extracted(self) -> DataFrame:
@@ -158,7 +161,7 @@ class LoadPlan:
 
     @cached_property
     def _merged(self) -> tuple[DataFrame, DataFrame]:
-        return merge_costs(self._facts, self._referenced[0])
+        return merge_costs(self._facts, self._referenced[0], self._store)
 
     @cached_property
     def cost(self) -> DataFrame:
