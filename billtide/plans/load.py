@@ -225,7 +225,7 @@ def load_exports(spark: SparkSession, export_dir, root: str, mode: str = "rebuil
     lines = scan_exports(spark, export_dir)
     if mode == "restart":
         lines = lines.join(F.broadcast(materialize(committed_files(spark, root))), "source_file", "left_anti")
-    scratch = Scratch(spark, "load")
+    scratch = Scratch(spark, "load", "zstd")
     if mode == "rebuild":
         plan = LoadPlan(lines, Warehouse.empty(spark), scratch.store, last_cost_id=0, in_file_order=in_file_order)
     else:

@@ -75,14 +75,14 @@ class Scratch:
     the folder; call it when nothing reads the tables any more.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
-        self._spark, self._path, self._count = spark, scratch_path(spark, name), 0
+    def __init__(self, spark: SparkSession, name: str, compression: str = "snappy"):
+        self._spark, self._path, self._count, self._compression = spark, scratch_path(spark, name), 0, compression
 
     def store(self, df: DataFrame) -> DataFrame:
         """``df`` as written to the folder."""
         self._count += 1
         path = f"{self._path}/{self._count}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=self._compression)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def remove(self) -> None:
