@@ -222,9 +222,9 @@ def load_exports(spark: SparkSession, export_dir, root: str, mode: str = "rebuil
     """
     if mode not in ("rebuild", "append", "restart", "refresh"):
         raise ValueError(f"unknown load mode {mode!r}")
-    lines = scan_exports(spark, export_dir)
-    if mode == "restart":
-        lines = lines.join(F.broadcast(materialize(committed_files(spark, root))), "source_file", "left_anti")
+    # The names of committed files, one for each, so that their text is not read again.
+    committed = [row["source_file"] for row in committed_files(spark, root).collect()] if mode == "restart" else []
+    lines = scan_exports(spark, export_dir, skip=committed)
     scratch = Scratch(spark, "load", "zstd")
     if mode == "rebuild":
         plan = LoadPlan(lines, Warehouse.empty(spark), scratch.store, last_cost_id=0, in_file_order=in_file_order)

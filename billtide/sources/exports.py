@@ -10,6 +10,7 @@ never shuffled, and a large file read in many splits is numbered in parallel.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import Sequence, Union
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,19 +38,21 @@ def number_lines(raw: DataFrame) -> DataFrame:
     """
     spark = raw.sparkSession
     stored = scratch_path(spark, "export-lines")
-    raw.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(stored)
-    with_ids = spark.read.parquet(stored)
+    raw = raw.withColumn("row_id", F.monotonically_increasing_id())
+    raw.write.parquet(stored, compression="zstd")
+    with_ids = spark.read.schema(raw.schema).parquet(stored)
     splits = with_ids.groupBy("file_path", "file_name", "block_start").agg(
         F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("rows"))
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = materialize(
         splits.withColumn("offset", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
-        .select("file_path", "block_start", "first_row", "offset"))
+        .select("file_path", "block_start", decoded_file_name(F.col("file_name")).alias("source_file"),
+                (F.col("offset") - F.col("first_row") + 1).alias("shift")))
     numbered = with_ids.join(broadcast_if_small(offsets), ["file_path", "block_start"])
     return numbered.select(
-        decoded_file_name(F.col("file_name")).alias("source_file"),
-        (F.col("offset") + F.col("row_id") - F.col("first_row") + 1).cast("bigint").alias("line_no"),
+        "source_file",
+        (F.col("row_id") + F.col("shift")).cast("bigint").alias("line_no"),
         F.col("value"),
     )
 
@@ -80,14 +83,17 @@ def text_with_metadata(spark: SparkSession, paths: Union[str, Sequence[str]]) ->
                     F.col("_metadata.file_block_start").alias("block_start")))
 
 
-def scan_exports(spark: SparkSession, path: Union[str, Sequence[str]]) -> DataFrame:
+def scan_exports(spark: SparkSession, path: Union[str, Sequence[str]], skip: Collection[str] = ()) -> DataFrame:
     """Every line of every file in an export folder: ``(source_file, line_no, value)``.
 
     All files are read whatever their extension. ``line_no`` is 1-based per file,
     and LF and CRLF end a line, but no CR alone. An empty file gives no rows. A file that Spark
-    would skip for its name raises an error.
+    would skip for its name raises an error. Files named in ``skip`` are not opened.
     """
-    return number_lines(text_with_metadata(spark, path))
+    raw = text_with_metadata(spark, path)
+    if skip:
+        raw = raw.where(~decoded_file_name(F.col("file_name")).isin(list(skip)))
+    return number_lines(raw)
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
