@@ -90,7 +90,7 @@ def line_item_rises(facts: DataFrame, known: DataFrame, bucket_ids: int = 1 << 2
 
 def write_line_item_rises(batch: DataFrame, batch_id: int, output_dir: str, state_dir: str, bucket_ids: int = 1 << 20) -> None:
     """Write a micro-batch's rises, and the last cost of its series, to its own folders ``batch_id=<n>``."""
-    batch.persist()
+    batch = batch.select("cost_id", *ITEM_SERIES, "cost").persist()
     known = last_costs(batch.sparkSession, state_dir, batch_id)
     rises, last = line_item_rises(batch, known, bucket_ids)
     if batch_id % FULL_STATE_EVERY == 0:
