@@ -28,8 +28,8 @@ from billtide.session import Scratch
 SPACE = "▁"
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 #: Text that is aligned at once, and words that a worker remembers.
-CHUNK_CHARACTERS = 1 << 21
-REMEMBERED_WORDS = 300_000
+CHUNK_CHARACTERS = 1 << 20
+REMEMBERED_WORDS = 150_000
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -255,6 +255,9 @@ class Alignment:
                         ids, texts, size, number = [], [], 0, number + 1
             if ids:
                 yield chunk(batch.column(0).type)
+            # Workers live on through the shuffles that follow, which need the memory.
+            aligner.clear()
+            pa.default_memory_pool().release_unused()
 
         self._chunks = self._scratch.store(docs.select(id, text).mapInArrow(chunks, schema))
         self._pairs = self._scratch.store(self._count_pairs())
